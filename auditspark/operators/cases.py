@@ -124,16 +124,20 @@ def consecutive_pairs(
     return inside.unionByName(across)
 
 
-def case_summary(df: DataFrame, date: str = "ccs_date", status: str = "ccs_status") -> DataFrame:
+def case_summary(
+    df: DataFrame, date: str = "ccs_date", status: str = "ccs_status", extra: list[Column] | None = None
+) -> DataFrame:
     """One row per case: actions, first and last date, latest status.
 
     The latest status is the greatest status among the actions at the last
     date, taken as ``max(struct(date, status))`` so that it is one partial
-    aggregate and never needs the case's rows in one place.
+    aggregate and never needs the case's rows in one place. ``extra``
+    aggregates are computed in the same pass.
     """
     return df.groupBy(CASE).agg(
         F.count(F.lit(1)).alias("actions"),
         F.min(date).alias("first_date"),
         F.max(date).alias("last_date"),
         F.max(F.struct(F.col(date).alias("d"), F.col(status).alias("s"))).alias("_latest"),
+        *(extra or []),
     ).withColumn("latest_status", F.col("_latest.s")).drop("_latest")
