@@ -49,8 +49,8 @@ def days_before(as_of: dt.datetime, days: int) -> dt.datetime:
 
 
 def ts_literal(value: dt.datetime) -> Column:
-    """A zone-free timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
+    """A zone-free timestamp literal (built from text, so no zone is applied)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def report_date(c: str | Column, pattern: str = REPORT_DATE_PATTERN) -> Column:
