@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from auditspark.jobs.common import CASED_CTE, STAGED_ACTIONS_CTE, staging
 from auditspark.operators.staging import STAGED_COLUMNS
 from auditspark.operators.staging import drop_placeholders as _drop_placeholders
-from auditspark.plans import action_reports
+from auditspark.operators.upsert import merge_batches, merged, monthly_batches
+from auditspark.plans import action_reports, fiscal_year
+from auditspark.session import run_dir
 from auditspark.sources.tables import CONTROL_ACTIONS, Tables, scan_table as _scan_table, table_path
 
 
@@ -39,6 +41,23 @@ def report_all_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fiscal_year_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly batch into a fresh output folder; returns the staging audit."""
+    t = Tables(spark, data_dir)
+    return fiscal_year.fiscal_year_reports(
+        spark, t.control_actions, t.companies, t.ccm_rules, t.action_statuses, t.report_config,
+        t.catalog_units, run_dir(spark, "fiscal-year"),
+    )
+
+
+def upsert_staged_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly batches of source rows merged into a stored history, newest version per key."""
+    t = Tables(spark, data_dir)
+    store = run_dir(spark, "staged-history")
+    merge_batches(monthly_batches(t.control_actions, t.companies), store)
+    return merged(spark, store).select(*STAGED_COLUMNS)
+
+
 def report_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return action_reports.report_last_status(
@@ -101,3 +120,12 @@ latest AS (
 SELECT """ + _LABELLED + """, 1 AS current_rank,
   sha1(s.tablename || ':' || s.ccs_key || ':' || s.ccs_ccm_name) AS myhash
 FROM latest s""" + _LOOKUPS
+
+FISCAL_YEAR_REPORTS_SQL = "WITH " + STAGED_ACTIONS_CTE + """
+SELECT s.database_name, s.tablename, count(*) AS rows_found,
+       CASE WHEN b.database_name IS NULL THEN count(*) FILTER (WHERE s.keep) ELSE 0 END AS rows_staged,
+       b.database_name IS NULL AS accepted
+FROM src s LEFT JOIN bad b ON s.database_name = b.database_name AND s.schema_name = b.schema_name
+  AND s.table_name = b.table_name
+GROUP BY s.database_name, s.schema_name, s.table_name, s.tablename, b.database_name
+"""

@@ -8,6 +8,8 @@ gains a ``' :'`` suffix; ranking and hashing use the raw values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,14 +36,25 @@ def _labelled(actions: DataFrame, rules: DataFrame, statuses: DataFrame, pattern
 
 
 def report_all_actions(
-    staged: DataFrame, rules: DataFrame, statuses: DataFrame, date_pattern: str = REPORT_DATE_PATTERN
+    staged: DataFrame,
+    rules: DataFrame,
+    statuses: DataFrame,
+    date_pattern: str = REPORT_DATE_PATTERN,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Every staged action with its rule monitoring name and status label."""
-    return _labelled(staged, rules, statuses, date_pattern).select(*ALL_ACTIONS_COLUMNS)
+    """Every staged action with its rule monitoring name and status label.
+
+    ``extra`` staged columns (such as ``database_name``) are appended.
+    """
+    return _labelled(staged, rules, statuses, date_pattern).select(*ALL_ACTIONS_COLUMNS, *extra)
 
 
 def report_last_status(
-    staged: DataFrame, rules: DataFrame, statuses: DataFrame, date_pattern: str = REPORT_DATE_PATTERN
+    staged: DataFrame,
+    rules: DataFrame,
+    statuses: DataFrame,
+    date_pattern: str = REPORT_DATE_PATTERN,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Each case's latest actions (all ties) with labels and the case fingerprint.
 
@@ -54,4 +67,4 @@ def report_last_status(
             "myhash": case_fingerprint("tablename", "ccs_key", "ccs_ccm_name"),
         }
     )
-    return _labelled(latest, rules, statuses, date_pattern).select(*LAST_STATUS_COLUMNS)
+    return _labelled(latest, rules, statuses, date_pattern).select(*LAST_STATUS_COLUMNS, *extra)

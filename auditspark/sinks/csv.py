@@ -13,6 +13,7 @@ in parallel by the executors. Small reports can ask for a single part file.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,12 +48,15 @@ def write_csv(
     compression: str | None = None,
     mode: str = "overwrite",
     single_file: bool = False,
+    partition_by: Sequence[str] = (),
 ) -> int:
     """Write ``df`` as CSV and return the number of rows written.
 
     The count is observed while writing, so the data is not read twice.
     ``single_file`` writes one part file (one header) and is meant for
-    small reports only.
+    small reports only. With ``partition_by``, an overwrite replaces only
+    the partitions present in ``df`` (dynamic partition overwrite), so a
+    rerun for one year leaves the other years in place.
     """
     observation = Observation()
     out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
@@ -61,6 +65,8 @@ def write_csv(
     writer = out.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep)
     if compression:
         writer = writer.option("compression", compression)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
     return int(observation.get.get("rows", 0))
 
