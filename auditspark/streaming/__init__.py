@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming versions of staging, latest case status and log counts."""
