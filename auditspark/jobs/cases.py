@@ -107,9 +107,8 @@ FROM cased GROUP BY ALL"""
 
 LATEST_STATUS_DISTRIBUTION_SQL = f"""WITH {_LAST_CTE},
 per_case AS (
-  SELECT min("schema") AS "schema", cc,
-         max(ccs_status) FILTER (WHERE ccs_date = last_d) AS latest_status
-  FROM lc GROUP BY {_CASE}
+  SELECT "schema", cc, max(ccs_status) FILTER (WHERE ccs_date = last_d) AS latest_status
+  FROM lc GROUP BY {_CASE}, "schema"
 )
 SELECT p."schema", c.cpy_label AS company, p.cc AS case_code, p.latest_status, s.csa_status,
        count(*) AS cases

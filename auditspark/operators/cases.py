@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditspark.functions.ordering import pack, unpack_int
 from auditspark.functions.text import norm
 
 CASE_PARTS = ("tablename", "ccs_key", "ccs_ccm_code", "ccs_ccm_name")
@@ -96,7 +97,9 @@ def consecutive_pairs(
 ) -> DataFrame:
     """``(from_value, to_value)`` for every pair of consecutive actions of a case.
 
-    Actions are ordered by ``(date, tiebreak)``. Pairs inside one bucket come
+    Actions are ordered by ``(date, tiebreak)``; date, tiebreak and value
+    must be non-NULL integers or timestamps, as they are in the staged
+    history. Pairs inside one bucket come
     from ``lag`` within the bucket; the pair that crosses from one bucket to
     the next comes from each bucket's first and last action.
     """
@@ -108,36 +111,41 @@ def consecutive_pairs(
         .where(F.col("_has_prev"))
         .select(F.col("_prev").alias("from_value"), F.col(value).alias("to_value"))
     )
-    ends = b.groupBy(CASE, "_bucket").agg(
-        F.min(F.struct(date, tiebreak, value)).alias("_first"),
-        F.max(F.struct(date, tiebreak, value)).alias("_last"),
-    )
+    # First and last action of each bucket, packed so the aggregate stays a
+    # hash aggregate; the value is the last packed integer.
+    ordered = pack(date, tiebreak, value)
+    ends = b.groupBy(CASE, "_bucket").agg(F.min(ordered).alias("_first"), F.max(ordered).alias("_last"))
     by_bucket = Window.partitionBy(CASE).orderBy("_bucket")
     across = (
         ends.withColumn("_prev_last", F.lag("_last").over(by_bucket))
         .where(F.col("_prev_last").isNotNull())
         .select(
-            F.col(f"_prev_last.{value}").alias("from_value"),
-            F.col(f"_first.{value}").alias("to_value"),
+            unpack_int("_prev_last", 1, 2).alias("from_value"),
+            unpack_int("_first", 1, 2).alias("to_value"),
         )
     )
     return inside.unionByName(across)
 
 
 def case_summary(
-    df: DataFrame, date: str = "ccs_date", status: str = "ccs_status", extra: list[Column] | None = None
+    df: DataFrame,
+    date: str = "ccs_date",
+    status: str = "ccs_status",
+    extra: list[Column] | None = None,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per case: actions, first and last date, latest status.
 
     The latest status is the greatest status among the actions at the last
-    date, taken as ``max(struct(date, status))`` so that it is one partial
-    aggregate and never needs the case's rows in one place. ``extra``
-    aggregates are computed in the same pass.
+    date: the maximum of ``(date, status)``, packed into one number so that
+    it is a partial hash aggregate and never needs the case's rows in one
+    place. ``extra`` aggregates are computed in the same pass; ``keys`` are
+    grouped on next to the case.
     """
-    return df.groupBy(CASE).agg(
+    return df.groupBy(CASE, *keys).agg(
         F.count(F.lit(1)).alias("actions"),
         F.min(date).alias("first_date"),
         F.max(date).alias("last_date"),
-        F.max(F.struct(F.col(date).alias("d"), F.col(status).alias("s"))).alias("_latest"),
+        F.max(pack(date, status)).alias("_latest"),
         *(extra or []),
-    ).withColumn("latest_status", F.col("_latest.s")).drop("_latest")
+    ).withColumn("latest_status", unpack_int("_latest", 0, 1)).drop("_latest")

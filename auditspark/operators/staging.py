@@ -107,14 +107,12 @@ def table_verdicts(rows: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> D
     keep = ~F.coalesce(placeholder_condition(), F.lit(True))
     flagged = rows.select(
         *SOURCE_KEYS,
-        "tablename",
         "ccs_id",
         keep.alias("_keep"),
         (keep & null_violation()).alias("_null"),
         (keep & length_violation(limits)).alias("_long"),
     )
     per_id = flagged.groupBy(*SOURCE_KEYS, "ccs_id").agg(
-        F.first("tablename").alias("tablename"),
         F.count(F.lit(1)).alias("_found"),
         F.count_if("_keep").alias("_kept"),
         F.count_if("_null").alias("_null"),
@@ -122,7 +120,6 @@ def table_verdicts(rows: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> D
     )
     duplicated = F.col("ccs_id").isNotNull() & (F.col("_kept") > 1)
     verdicts = per_id.groupBy(*SOURCE_KEYS).agg(
-        F.first("tablename").alias("tablename"),
         F.sum("_found").alias("rows_found"),
         F.sum("_kept").alias("rows_remaining"),
         F.sum("_null").alias("null_rows"),
@@ -130,7 +127,12 @@ def table_verdicts(rows: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> D
         F.sum("_long").alias("too_long_rows"),
     )
     violations = F.col("null_rows") + F.col("duplicate_id_rows") + F.col("too_long_rows")
-    return verdicts.withColumn("accepted", violations == F.lit(0))
+    return verdicts.withColumns(
+        {
+            "tablename": qualified_name("database_name", "schema_name", "table_name"),
+            "accepted": violations == F.lit(0),
+        }
+    )
 
 
 @dataclass

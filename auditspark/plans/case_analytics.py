@@ -86,17 +86,13 @@ def reviewer_monthly_workload(staged: DataFrame) -> DataFrame:
     )
 
 
-def _latest_by_case(staged: DataFrame) -> DataFrame:
-    cased = with_case(staged)
-    return cased.groupBy(CASE).agg(
-        F.min("schema").alias("schema"),
-        F.max(F.struct(F.col("ccs_date").alias("d"), F.col("ccs_status").alias("s"))).alias("_latest"),
-    ).select(CASE, "schema", F.col("_latest.s").alias("latest_status"))
-
-
 def latest_status_distribution(staged: DataFrame, companies: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Cases per company schema, rule code and latest status, with labels."""
-    per_case = _latest_by_case(staged)
+    """Cases per company schema, rule code and latest status, with labels.
+
+    A case's table fixes its schema, so the schema is grouped on next to
+    the case.
+    """
+    per_case = case_summary(with_case(staged), keys=("schema",))
     counts = per_case.groupBy(
         "schema", F.col(f"{CASE}.case_code").alias("case_code"), "latest_status"
     ).agg(F.count(F.lit(1)).alias("cases"))
