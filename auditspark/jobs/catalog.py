@@ -70,6 +70,13 @@ SELECT DISTINCT schema_name, table_name, 'warehouse' AS database_name,
 FROM catalog_units WHERE database_name = 'warehouse' AND type = 'U'
 ORDER BY schema_name, table_name"""
 
+MASTER_INVENTORY_SQL = """
+SELECT DISTINCT schema_name, table_name, 'master' AS database_name,
+       '[master].[' || schema_name || '].[' || table_name || ']' AS express
+FROM catalog_units WHERE database_name = 'master' AND type = 'U'
+  AND table_name IN ('__migrations_history', 'control', 'model_import', 'model_control')
+ORDER BY schema_name, table_name"""
+
 # Per table of the filtered units ``u``: true rows and pages over index 0/1.
 _SIZES = """
 once AS (
