@@ -26,6 +26,11 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def _big(n: int) -> Column:
+    """An exact integer constant of any size (built from text)."""
+    return F.lit(str(n)).cast(DECIMAL)
+
+
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -34,7 +39,7 @@ def pack(date: str | Column, *ints: str | Column) -> Column:
     """One decimal ordering like ``(date, *ints)``; NULL if any part is NULL."""
     out = F.timestamp_diff("MICROSECOND", _epoch(), _c(date)).cast(DECIMAL)
     for i in ints:
-        out = out * F.lit(SLOT).cast(DECIMAL) + (_c(i).cast(DECIMAL) + F.lit(OFFSET).cast(DECIMAL))
+        out = out * _big(SLOT) + (_c(i).cast(DECIMAL) + _big(OFFSET))
     return out.cast(DECIMAL)
 
 
@@ -44,6 +49,6 @@ def unpack_int(packed: str | Column, position: int, count: int) -> Column:
     The remainder is taken first, so the division works on a small number.
     """
     below = count - position
-    low = F.pmod(_c(packed), F.lit(SLOT ** below).cast(DECIMAL))
-    slot = F.floor(low / F.lit(SLOT ** (below - 1)).cast(DECIMAL))
-    return (slot - F.lit(OFFSET)).cast("int")
+    low = F.pmod(_c(packed), _big(SLOT ** below))
+    slot = F.floor(low / _big(SLOT ** (below - 1)))
+    return (slot - _big(OFFSET)).cast("int")

@@ -1,73 +1,72 @@
 """Each review case's latest status, maintained as actions stream in.
 
 The state of a case is four numbers: last date, actions at the last date,
-greatest status at the last date, and all actions. Two such states merge
+greatest status at the last date, and all actions. Two states merge
 associatively (the later date wins; equal dates add up), so the stream
-keeps one state per ``(case, salt)`` with ``applyInPandasWithState``, where
-the salt is a hash of the action id. A case that receives a large share of
-all actions is thus spread over ``salts`` keys and tasks, and no key ever
-buffers its rows: each Arrow batch is folded into the state as it comes.
-The partial states of a case are merged when the result is read.
-
-Late rows of any age count, so there is no watermark; the state holds one
-small row per ``(case, salt)``.
+needs no per-key callback: every micro-batch is summarised per case with
+Spark's own hash aggregates and the summary is written into the batch's
+own partition. The current state of a case is the merge of its summaries,
+computed on read with the same aggregation. Replaying a batch overwrites its
+partition, so a restart neither loses nor double-counts actions.
+
+Both aggregations run in two levels, first per ``(case, date)`` and then per
+case, so a case that receives a large share of all actions is spread over
+its dates and arrives at the second level as one row per date and task.
+Late rows of any age count; there is no watermark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from auditspark.functions.ordering import pack, unpack_int
 from auditspark.functions.text import norm, qualified_name
-from auditspark.streaming.sinks import batch_writer, latest_per_key, read_batches
+from auditspark.streaming.sinks import batch_writer, read_batches
 from auditspark.streaming.staging import action_stream, relevant_rows
 
-DEFAULT_SALTS = 16
-
 CASE_COLUMNS = ["tablename", "case_key", "case_code", "case_name"]
-PARTIAL_VALUES = ["last_date", "actions_at_last", "latest_status", "actions"]
-
-STATE_SCHEMA = "last_date timestamp_ntz, actions_at_last long, latest_status int, actions long"
-PARTIAL_SCHEMA = (
-    "tablename string, case_key string, case_code string, case_name string, salt int, "
+STATE_SCHEMA = (
+    "tablename string, case_key string, case_code string, case_name string, "
     "last_date timestamp_ntz, actions_at_last long, latest_status int, actions long"
 )
 
 
-def _fold(state: tuple | None, pdf: pd.DataFrame) -> tuple:
-    """Merge one batch of a key's actions into its state."""
-    last = pdf["ccs_date"].max()
-    at_last = pdf[pdf["ccs_date"] == last]
-    part = (last, len(at_last), int(at_last["ccs_status"].max()), len(pdf))
-    if state is None:
-        return part
-    s_last, s_at, s_status, s_all = state
-    if part[0] > s_last:
-        return (part[0], part[1], part[2], s_all + part[3])
-    if part[0] < s_last:
-        return (s_last, s_at, s_status, s_all + part[3])
-    return (s_last, s_at + part[1], max(s_status, part[2]), s_all + part[3])
-
-
-def update_case(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    current = None
-    if state.exists:
-        last, at_last, status, actions = state.get
-        current = (pd.Timestamp(last), int(at_last), int(status), int(actions))
-    for pdf in batches:
-        if len(pdf):
-            current = _fold(current, pdf)
-    if current is None:
-        return
-    state.update((current[0].to_pydatetime(), current[1], current[2], current[3]))
-    yield pd.DataFrame(
-        [list(key) + [current[0], current[1], current[2], current[3]]],
-        columns=CASE_COLUMNS + ["salt"] + PARTIAL_VALUES,
+def merge_states(parts: DataFrame, date: str, at_date: str, status: str, actions: str) -> DataFrame:
+    """Merge per-case partial states (or single actions) into one state per case.
+
+    ``parts`` has the case columns and, per row, a date, the number of
+    actions at that date, the greatest status at that date and the number of
+    actions it stands for.
+    """
+    per_date = parts.groupBy(*CASE_COLUMNS, date).agg(
+        F.sum(at_date).alias("_n"), F.max(status).alias("_s"), F.sum(actions).alias("_a")
+    )
+    per_case = per_date.groupBy(*CASE_COLUMNS).agg(
+        F.max(date).alias("last_date"),
+        F.max(pack(date, "_n", "_s")).alias("_latest"),
+        F.sum("_a").alias("actions"),
+    )
+    return per_case.select(
+        *CASE_COLUMNS,
+        "last_date",
+        unpack_int("_latest", 0, 2).cast("long").alias("actions_at_last"),
+        unpack_int("_latest", 1, 2).alias("latest_status"),
+        F.col("actions").cast("long").alias("actions"),
+    )
+
+
+def keyed_actions(rows: DataFrame) -> DataFrame:
+    """Actions with their normalised case columns, one action each."""
+    return rows.select(
+        norm(qualified_name("database_name", "schema_name", "table_name")).alias("tablename"),
+        norm("ccs_key").alias("case_key"),
+        norm("ccs_ccm_code").alias("case_code"),
+        norm("ccs_ccm_name").alias("case_name"),
+        "ccs_date",
+        "ccs_status",
+        F.lit(1).cast("long").alias("_one"),
     )
 
 
@@ -76,28 +75,19 @@ def start_latest_status(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    salts: int = DEFAULT_SALTS,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps each case's latest status; returns the query."""
+    """Start the stream that summarises each micro-batch per case; returns the query."""
     rows = relevant_rows(action_stream(spark, source_dir, max_files_per_trigger)).where(
         F.col("ccs_date").isNotNull() & F.col("ccs_status").isNotNull()
     )
-    keyed = rows.select(
-        norm(qualified_name("database_name", "schema_name", "table_name")).alias("tablename"),
-        norm("ccs_key").alias("case_key"),
-        norm("ccs_ccm_code").alias("case_code"),
-        norm("ccs_ccm_name").alias("case_name"),
-        F.pmod(F.xxhash64("ccs_id", "ccs_date"), F.lit(salts)).cast("int").alias("salt"),
-        "ccs_date",
-        "ccs_status",
-    )
-    partials = keyed.groupBy(*CASE_COLUMNS, "salt").applyInPandasWithState(
-        update_case, PARTIAL_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    write = batch_writer(output_dir)
+
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        write(merge_states(keyed_actions(batch), "ccs_date", "_one", "ccs_status", "_one"), batch_id)
+
     return (
-        partials.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(output_dir))
+        rows.writeStream.foreachBatch(summarise)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -105,20 +95,6 @@ def start_latest_status(
 
 
 def latest_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current state per case: partial states of its salts merged.
-
-    A case has at most ``salts`` partial rows, so the window over them is
-    bounded.
-    """
-    partial = latest_per_key(read_batches(spark, output_dir, PARTIAL_SCHEMA), CASE_COLUMNS + ["salt"], PARTIAL_VALUES)
-    case = Window.partitionBy(*CASE_COLUMNS)
-    at_last = partial.withColumn("_case_last", F.max("last_date").over(case)).withColumn(
-        "_is_last", F.col("last_date") == F.col("_case_last")
-    )
-    return at_last.groupBy(*CASE_COLUMNS).agg(
-        F.max("last_date").alias("last_date"),
-        F.sum(F.when(F.col("_is_last"), F.col("actions_at_last")).otherwise(F.lit(0))).alias("actions_at_last"),
-        F.max(F.when(F.col("_is_last"), F.col("latest_status"))).alias("latest_status"),
-        F.sum("actions").alias("actions"),
-    )
-
+    """Current state per case: the merge of all micro-batch summaries."""
+    parts = read_batches(spark, output_dir, STATE_SCHEMA)
+    return merge_states(parts, "last_date", "actions_at_last", "latest_status", "actions")

@@ -43,17 +43,30 @@ def _ntz(c):
     return F.col(c).cast("timestamp_ntz")
 
 
-def log_lines(spark: SparkSession, log_root: str) -> DataFrame:
-    """Every line below ``log_root/<folder>/``, with its file, folder and file time."""
-    text = spark.read.text(f"{log_root.rstrip('/')}/*/")
+def log_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Every line of the files below ``paths`` (folders), with its file and folder."""
+    text = spark.read.text(paths if isinstance(paths, list) else [paths])
     return text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("source_path"),
         F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("folder"),
-        _ntz("_metadata.file_modification_time").alias("modified"),
     )
 
 
+def folder_ages(spark: SparkSession, log_root: str) -> DataFrame:
+    """Per day folder: its path and the newest modification time of its files.
+
+    Reads file metadata only (a listing), never the lines.
+    """
+    files = file_listing(spark, log_root.rstrip("/"))
+    parent = F.regexp_extract("path", r"^(.*)/[^/]+$", 1)
+    return files.groupBy(parent.alias("folder_path")).agg(_ntz_max("modificationTime").alias("modified"))
+
+
+def _ntz_max(c: str):
+    return F.max(F.col(c)).cast("timestamp_ntz")
+
+
 def archived_sources(spark: SparkSession, archive_root: str) -> DataFrame | None:
     try:
         return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root).select("source_path").distinct()
@@ -79,38 +92,40 @@ def compact_logs(
 ) -> Compaction:
     """Fold folders last modified before ``as_of - age_days`` into monthly archives.
 
-    Returns one report row per bucket (folders and lines compacted by this
-    run) and the folders that may now be removed; ``remove`` is called with
-    them after the archive write has committed.
+    Folder ages come from a file listing; only the lines of old folders are
+    read, once. Only folder paths reach the driver. Returns one report row
+    per bucket (folders and lines compacted by this run) and the folders
+    that may now be removed; ``remove`` is called with them after the
+    archive write has committed.
     """
-    lines = log_lines(spark, log_root)
     cutoff = ts_literal(days_before(as_of, age_days))
-    folder_age = lines.groupBy("folder").agg(F.max("modified").alias("_folder_modified"))
-    old = folder_age.where(F.col("_folder_modified") < cutoff).select("folder")
-    todo = lines.join(old, "folder", "left_semi")
-    done = archived_sources(spark, archive_root)
-    if done is not None:
-        todo = todo.join(done, "source_path", "left_anti")
+    old = [r[0] for r in folder_ages(spark, log_root).where(F.col("modified") < cutoff).collect()]
     run_id = uuid.uuid4().hex
-    (
-        todo.select(
-            F.substring("folder", 1, BUCKET_LENGTH).alias("bucket"),
-            "folder",
-            "source_path",
-            "line",
-            F.lit(run_id).alias("run_id"),
+    if old:
+        todo = log_lines(spark, old)
+        done = archived_sources(spark, archive_root)
+        if done is not None:
+            todo = todo.join(done, "source_path", "left_anti")
+        (
+            todo.select(
+                F.substring("folder", 1, BUCKET_LENGTH).alias("bucket"),
+                "folder",
+                "source_path",
+                "line",
+                F.lit(run_id).alias("run_id"),
+            )
+            .write.mode("append")
+            .partitionBy("bucket")
+            .option("compression", "zstd")
+            .parquet(archive_root)
         )
-        .write.mode("append")
-        .partitionBy("bucket")
-        .option("compression", "zstd")
-        .parquet(archive_root)
-    )
-    written = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root).where(F.col("run_id") == F.lit(run_id))
-    report = written.groupBy("bucket").agg(
-        F.count_distinct("folder").alias("folders"), F.count(F.lit(1)).alias("lines")
-    )
-    parent = F.regexp_extract("source_path", r"^(.*)/[^/]+$", 1)
-    retire = [r[0] for r in lines.join(old, "folder", "left_semi").select(parent).distinct().collect()]
+    report = spark.createDataFrame([], REPORT_SCHEMA)
+    if archived_sources(spark, archive_root) is not None:
+        written = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root).where(F.col("run_id") == F.lit(run_id))
+        report = written.groupBy("bucket").agg(
+            F.count_distinct("folder").alias("folders"), F.count(F.lit(1)).alias("lines")
+        )
+    retire = old
     if remove is not None and retire:
         remove(retire)
     return Compaction(report, retire)
