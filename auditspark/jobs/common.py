@@ -1,4 +1,4 @@
-"""Shared bindings of the jobs to a data folder, and shared oracle SQL."""
+"""Shared bindings of the jobs to a data folder, and shared DuckDB statements."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from tests.oracle import duck_connection
+from tests.duckdb_check import duck_connection
 
 
 def data_root() -> str:

@@ -1,7 +1,7 @@
 import pytest
 
 from auditspark.jobs import access
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = [
     ("user_directory_masked", access.USER_DIRECTORY_MASKED_SQL),

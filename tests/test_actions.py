@@ -1,7 +1,7 @@
 import pytest
 
 from auditspark.jobs import actions
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = [
     ("scan_table", actions.SCAN_TABLE_SQL),

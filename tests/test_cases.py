@@ -3,7 +3,7 @@ import math
 import pytest
 
 from auditspark.jobs import cases
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 EXACT = [
     ("case_rank", cases.CASE_RANK_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from auditspark.jobs import catalog
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 UNORDERED = [
     ("table_storage_stats", catalog.TABLE_STORAGE_STATS_SQL),

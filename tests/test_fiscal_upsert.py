@@ -5,7 +5,7 @@ import os
 from auditspark.jobs import actions
 from auditspark.operators.staging import STAGED_COLUMNS
 from auditspark.operators.upsert import UNDATED_BATCH, merge_batches, merged
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 
 def test_fiscal_year_audit_matches_duckdb(spark, odd_dir, duck_odd):

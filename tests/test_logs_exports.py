@@ -4,7 +4,7 @@ import os
 import pytest
 
 from auditspark.jobs import exports, logs
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 LOGS = [
     ("report_error_log", logs.REPORT_ERROR_LOG_SQL, True),

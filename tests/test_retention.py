@@ -3,7 +3,7 @@ import os
 
 from auditspark.jobs import upkeep
 from auditspark.upkeep.retention import Policy, apply_policies, write_retained
-from tests.oracle import assert_same
+from tests.duckdb_check import assert_same
 
 
 def test_retention_delete_matches_duckdb(spark, sf001, duck_sf001):
