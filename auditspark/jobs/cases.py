@@ -70,6 +70,14 @@ def approx_top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.top_reviewers(staging(spark, data_dir).staged)
 
 
+def open_case_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.open_case_aging(staging(spark, data_dir).staged, Tables(spark, data_dir).companies)
+
+
+def reviewer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ca.reviewer_concentration(staging(spark, data_dir).staged)
+
+
 _CASE = "ct, ck, cc, cn"
 
 # Staged actions with the last date of their case, ``last_d``.
@@ -180,3 +188,30 @@ SELECT lower(rtrim(ccs_usr_login)) AS reviewer, count(*) AS approx_actions
 FROM staged
 WHERE lower(rtrim(ccs_usr_login)) IS NOT NULL AND lower(rtrim(ccs_usr_login)) <> ''
 GROUP BY 1 ORDER BY approx_actions DESC, reviewer LIMIT 20"""
+
+OPEN_CASE_AGING_SQL = f"""WITH {_LAST_CTE},
+per_case AS (
+  SELECT "schema", cc, min(ccs_date) AS first_d,
+         max(ccs_status) FILTER (WHERE ccs_date = last_d) AS latest_status
+  FROM lc GROUP BY {_CASE}, "schema"
+),
+aged AS (
+  SELECT *, CAST(floor(date_diff('microsecond', first_d, TIMESTAMP '2024-07-01 00:00:00') / 86400000000.0) AS BIGINT) AS age
+  FROM per_case WHERE latest_status <> 5
+)
+SELECT a."schema", c.cpy_label AS company, a.cc AS case_code,
+       CASE WHEN age BETWEEN 0 AND 30 THEN '0-30' WHEN age BETWEEN 31 AND 90 THEN '31-90'
+            WHEN age BETWEEN 91 AND 365 THEN '91-365' ELSE '>365' END AS age_band,
+       count(*) AS open_cases, CAST(max(age) AS INTEGER) AS oldest_days
+FROM aged a LEFT JOIN companies c ON a."schema" = c.cpy_code
+GROUP BY ALL"""
+
+REVIEWER_CONCENTRATION_SQL = f"""WITH {STAGED_ACTIONS_CTE},
+per AS (
+  SELECT "schema", lower(rtrim(ccs_ccm_code)) AS case_code, lower(rtrim(ccs_usr_login)) AS reviewer, count(*) AS n
+  FROM staged WHERE lower(rtrim(ccs_usr_login)) IS NOT NULL AND lower(rtrim(ccs_usr_login)) <> ''
+  GROUP BY ALL
+)
+SELECT "schema", case_code, sum(n) AS actions, count(*) AS reviewers, max(n) AS top_reviewer_actions,
+       max(n) / sum(n) AS top_reviewer_share
+FROM per GROUP BY "schema", case_code"""

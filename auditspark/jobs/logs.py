@@ -40,6 +40,11 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.rule_coverage(staging(spark, data_dir).staged, Tables(spark, data_dir).ccm_rules)
 
 
+def rejected_rows_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.rejected_rows_detail(t.control_actions, t.companies)
+
+
 def rule_report_links(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return quality.rule_report_links(t.ccm_rules, t.report_config)
@@ -132,3 +137,21 @@ b AS (
 )
 SELECT *, CASE WHEN NOT in_config THEN 'unknown_report' WHEN rules = 0 THEN 'unused_report' ELSE 'ok' END AS status
 FROM b"""
+
+REJECTED_ROWS_DETAIL_SQL = f"""WITH {STAGED_ACTIONS_CTE},
+dup AS (
+  SELECT database_name, schema_name, table_name, ccs_id FROM kept WHERE ccs_id IS NOT NULL
+  GROUP BY ALL HAVING count(*) > 1
+),
+f AS (
+  SELECT k.*, concat_ws(',',
+    CASE WHEN k.ccs_id IS NULL OR k.ccs_date IS NULL OR k.ccs_status IS NULL THEN 'null' END,
+    CASE WHEN d.ccs_id IS NOT NULL THEN 'duplicate_id' END,
+    CASE WHEN length(k."schema") > 10 OR length(k.tablename) > 96 OR length(k.company) > 100
+           OR length(k.ccs_key) > 2550 OR length(k.ccs_ccm_code) > 10 OR length(k.ccs_ccm_name) > 200
+           OR length(k.ccs_usr_login) > 100 OR length(k.ccs_usr_name) > 200 THEN 'too_long' END) AS rules
+  FROM kept k LEFT JOIN dup d ON k.database_name = d.database_name AND k.schema_name = d.schema_name
+    AND k.table_name = d.table_name AND k.ccs_id = d.ccs_id
+)
+SELECT tablename, ccs_id, ccs_key, ccs_ccm_code, ccs_usr_login, ccs_date, ccs_status, rules
+FROM f WHERE rules <> ''"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from auditspark.functions.hashing import case_fingerprint
 from auditspark.functions.text import norm, qualified_name
-from auditspark.functions.timefmt import hours_between, micros_between
+from auditspark.functions.timefmt import DEFAULT_AS_OF, hours_between, micros_between, ts_literal
 from auditspark.operators.cases import (
     CASE,
     case_columns,
@@ -234,3 +234,44 @@ def top_reviewers(staged: DataFrame, n: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("approx_actions"))
     )
     return counts.orderBy(F.col("approx_actions").desc(), F.col("reviewer").asc()).limit(n)
+
+
+# Age bands of open cases, in days since the case's first action.
+AGE_BANDS = ((0, 30, "0-30"), (31, 90, "31-90"), (91, 365, "91-365"))
+OLDEST_BAND = ">365"
+
+
+def open_case_aging(staged: DataFrame, companies: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open cases (latest status not Closed) per schema, rule code and age band.
+
+    Age is whole days from the case's first action to ``as_of``.
+    """
+    summary = case_summary(with_case(staged), keys=("schema",))
+    open_cases = summary.where(F.col("latest_status") != F.lit(CLOSED_STATUS))
+    age = F.floor(micros_between("first_date", ts_literal(as_of)) / F.lit(86_400_000_000))
+    band = F.lit(OLDEST_BAND)
+    for low, high, label in reversed(AGE_BANDS):
+        band = F.when((age >= low) & (age <= high), F.lit(label)).otherwise(band)
+    counts = open_cases.groupBy(
+        "schema", F.col(f"{CASE}.case_code").alias("case_code"), band.alias("age_band")
+    ).agg(F.count(F.lit(1)).alias("open_cases"), F.max(age).cast("int").alias("oldest_days"))
+    return join_company_label(counts, companies, "schema").select(
+        "schema", "company", "case_code", "age_band", "open_cases", "oldest_days"
+    )
+
+
+def reviewer_concentration(staged: DataFrame) -> DataFrame:
+    """Per schema and rule code: actions, reviewers and the busiest reviewer's share.
+
+    Counted per reviewer first (partial aggregation), so a reviewer with a
+    large share of all actions adds one row per task to the second level.
+    """
+    reviewer = norm("ccs_usr_login")
+    per_reviewer = staged.where(reviewer.isNotNull() & (reviewer != F.lit(""))).groupBy(
+        "schema", norm("ccs_ccm_code").alias("case_code"), reviewer.alias("reviewer")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    return per_reviewer.groupBy("schema", "case_code").agg(
+        F.sum("n").alias("actions"),
+        F.count(F.lit(1)).alias("reviewers"),
+        F.max("n").alias("top_reviewer_actions"),
+    ).withColumn("top_reviewer_share", F.col("top_reviewer_actions") / F.col("actions"))

@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from auditspark.functions.text import norm
 from auditspark.operators.broadcast import bounded_broadcast, persisted
+from auditspark.operators.staging import (
+    SOURCE_KEYS,
+    drop_placeholders,
+    length_violation,
+    null_violation,
+    source_rows,
+    with_provenance,
+)
 
 ORPHAN_KINDS = ("company", "status", "login")
 
@@ -134,3 +142,30 @@ def rule_report_links(rules: DataFrame, reports: DataFrame) -> DataFrame:
         .otherwise(F.lit("ok"))
     )
     return both.withColumn("status", status)
+
+
+def rejected_rows_detail(actions: DataFrame, companies: DataFrame) -> DataFrame:
+    """Every violating row of each rejected source table, with the rules it breaks.
+
+    Placeholders never count. ``rules`` lists ``null``, ``duplicate_id`` and
+    ``too_long`` in that order. Duplicate ids are found per (table, id)
+    with a partial aggregate and joined back on that key, which is unique
+    enough that no key gathers many rows.
+    """
+    rows = drop_placeholders(with_provenance(source_rows(actions), companies))
+    dup_ids = (
+        rows.where(F.col("ccs_id").isNotNull()).groupBy(*SOURCE_KEYS, "ccs_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select(*SOURCE_KEYS, "ccs_id", F.lit(True).alias("_dup"))
+    )
+    flagged = rows.join(dup_ids, [*SOURCE_KEYS, "ccs_id"], "left").withColumn(
+        "rules",
+        F.concat_ws(
+            ",",
+            F.when(null_violation(), F.lit("null")),
+            F.when(F.col("_dup").isNotNull(), F.lit("duplicate_id")),
+            F.when(length_violation(), F.lit("too_long")),
+        ),
+    )
+    return flagged.where(F.col("rules") != F.lit("")).select(
+        "tablename", "ccs_id", "ccs_key", "ccs_ccm_code", "ccs_usr_login", "ccs_date", "ccs_status", "rules"
+    )

@@ -19,6 +19,8 @@ EXACT = [
     ("case_fingerprints", cases.CASE_FINGERPRINTS_SQL),
     ("fingerprint_collisions", cases.FINGERPRINT_COLLISIONS_SQL),
     ("approx_top_reviewers", cases.APPROX_TOP_REVIEWERS_SQL),
+    ("open_case_aging", cases.OPEN_CASE_AGING_SQL),
+    ("reviewer_concentration", cases.REVIEWER_CONCENTRATION_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ LOGS = [
     ("duplicate_source_rows", logs.DUPLICATE_SOURCE_ROWS_SQL, False),
     ("rule_coverage", logs.RULE_COVERAGE_SQL, False),
     ("rule_report_links", logs.RULE_REPORT_LINKS_SQL, False),
+    ("rejected_rows_detail", logs.REJECTED_ROWS_DETAIL_SQL, False),
 ]
 
 EXPORTS = [
