@@ -126,6 +126,7 @@ def _access(
     assignments: DataFrame,
     rules: DataFrame,
     dedupe: bool,
+    pairs: Sequence[tuple[str, str]] = GROUP_NAME_PAIRS,
 ) -> DataFrame:
     lists = role_lists(assignment_reach(assignments, rules), dedupe)
     role = F.col("cus_xpfc")
@@ -143,7 +144,7 @@ def _access(
     p = bounded_broadcast(profiles.select(F.col("pfl_id").alias("usr_xpfl"),
                                           F.col("pfl_code").alias("profil_code"),
                                           F.col("pfl_label").alias("profil_name")))
-    pl = profile_company_lists(profile_companies, companies).select(
+    pl = profile_company_lists(profile_companies, companies, pairs).select(
         F.col("pcp_xpfl").alias("usr_xpfl"),
         F.col("cpy_codes").alias("profil_subsidiaries_code"),
         F.col("cpy_names").alias("profil_subsidiaries_name"),
@@ -163,16 +164,20 @@ DEDUP_COLUMNS = [
 ]
 
 
-def report_user_access(users, profiles, profile_companies, companies, assignments, rules) -> DataFrame:
+def report_user_access(
+    users, profiles, profile_companies, companies, assignments, rules, pairs=GROUP_NAME_PAIRS
+) -> DataFrame:
     """One row per ``(user, role)`` of users with a profile, profile companies and assignments."""
-    return _access(users, profiles, profile_companies, companies, assignments, rules, False).select(
+    return _access(users, profiles, profile_companies, companies, assignments, rules, False, pairs).select(
         *REPORT_COLUMNS
     )
 
 
-def user_access_dedup(users, profiles, profile_companies, companies, assignments, rules) -> DataFrame:
+def user_access_dedup(
+    users, profiles, profile_companies, companies, assignments, rules, pairs=GROUP_NAME_PAIRS
+) -> DataFrame:
     """The access report with each company and report listed once per list."""
-    return _access(users, profiles, profile_companies, companies, assignments, rules, True).select(
+    return _access(users, profiles, profile_companies, companies, assignments, rules, True, pairs).select(
         *DEDUP_COLUMNS
     )
 
