@@ -15,46 +15,56 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def report_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and role: profile, profile companies, and companies and reports supervised or controlled."""
     return access.report_user_access(*_inputs(spark, data_dir))
 
 
 def user_access_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user access report with each company and report listed once per list."""
     return access.user_access_dedup(*_inputs(spark, data_dir))
 
 
 def users_missing_from_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users the access report leaves out, with the first reason that applies."""
     return access.users_missing_from_access(*_inputs(spark, data_dir))
 
 
 def user_directory_masked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user directory with the password masked on every row (the column is never read)."""
     return access.masked_users(Tables(spark, data_dir).app_users)
 
 
 def normalize_company_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company labels with every spelling of the group name rewritten to one abbreviation."""
     return access.normalize_company_labels(Tables(spark, data_dir).companies)
 
 
 def profile_company_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile: company codes and rewritten company names in code order."""
     t = Tables(spark, data_dir)
     return access.profile_company_lists(t.profile_companies, t.companies)
 
 
 def user_role_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and role: the companies and reports covered by the user's rule assignments."""
     t = Tables(spark, data_dir)
     return access.user_role_lists(t.user_assignments, t.ccm_rules)
 
 
 def dual_role_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who both supervise and control rules of the same company."""
     t = Tables(spark, data_dir)
     return access.dual_role_users(t.user_assignments, t.ccm_rules, t.app_users)
 
 
 def inactive_users_with_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inactive users who still hold rule assignments, with the extent of that access."""
     t = Tables(spark, data_dir)
     return access.inactive_users_with_access(t.app_users, t.user_assignments, t.ccm_rules)
 
 
 def reviewers_without_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions by known users in companies where they hold no rule assignment."""
     t = Tables(spark, data_dir)
     return access.reviewers_without_assignment(
         staging(spark, data_dir).staged, t.app_users, t.user_assignments, t.ccm_rules

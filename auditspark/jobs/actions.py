@@ -35,6 +35,7 @@ def staging_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_all_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every real review action of the staged history with its rule monitoring name and status label."""
     t = Tables(spark, data_dir)
     return action_reports.report_all_actions(
         staging(spark, data_dir).staged, t.ccm_rules, t.action_statuses
@@ -59,6 +60,7 @@ def upsert_staged_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review case's latest real actions (all ties) with rule and status labels and the case fingerprint."""
     t = Tables(spark, data_dir)
     return action_reports.report_last_status(
         staging(spark, data_dir).staged, t.ccm_rules, t.action_statuses

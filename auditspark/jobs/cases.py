@@ -10,71 +10,88 @@ from auditspark.sources.tables import Tables
 
 
 def case_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every real action within its case, newest first; equal times share a rank."""
     return ca.case_rank(staging(spark, data_dir).staged)
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each case's actions at its latest date, ties kept, with the normalised case parts."""
     return ca.latest_per_key(staging(spark, data_dir).staged)
 
 
 def case_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per case: actions, first and last date, distinct reviewers, latest status and whether it is open."""
     return ca.case_lifecycle(staging(spark, data_dir).staged)
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a case moves from one status to the next across consecutive actions."""
     return ca.status_transitions(staging(spark, data_dir).staged)
 
 
 def reviewer_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real actions and distinct cases per reviewer and calendar month."""
     return ca.reviewer_monthly_workload(staging(spark, data_dir).staged)
 
 
 def latest_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per company, rule code and latest status, with labels."""
     t = Tables(spark, data_dir)
     return ca.latest_status_distribution(staging(spark, data_dir).staged, t.companies, t.action_statuses)
 
 
 def review_turnaround_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule code: cases and mean, median and maximum review duration in hours."""
     return ca.review_turnaround_stats(staging(spark, data_dir).staged)
 
 
 def approx_review_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule code: case count and estimated 50th, 90th and 99th percentile durations."""
     return ca.approx_review_lag_quantiles(staging(spark, data_dir).staged)
 
 
 def late_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Real actions dated outside the fiscal year of their database, with the offset in days."""
     return ca.late_actions(staging(spark, data_dir).staged)
 
 
 def yearly_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cases per company, rule code and fiscal year, with last year's count."""
     return ca.yearly_case_counts(staging(spark, data_dir).staged)
 
 
 def case_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document keys spelled several ways (case, trailing blanks) within one source table."""
     return ca.case_key_collisions(Tables(spark, data_dir).control_actions)
 
 
 def case_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case fingerprint of every staged action."""
     return ca.case_fingerprints(staging(spark, data_dir).staged)
 
 
 def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case fingerprints shared by different cases (the fingerprint omits the rule code)."""
     return ca.fingerprint_collisions(staging(spark, data_dir).staged)
 
 
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cases per fiscal database and company."""
     return ca.approx_distinct_cases(staging(spark, data_dir).staged)
 
 
 def approx_top_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 reviewers with the most real actions, with their counts."""
     return ca.top_reviewers(staging(spark, data_dir).staged)
 
 
 def open_case_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases per company, rule code and age band at the run date."""
     return ca.open_case_aging(staging(spark, data_dir).staged, Tables(spark, data_dir).companies)
 
 
 def reviewer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and rule code: actions, reviewers and the busiest reviewer's share."""
     return ca.reviewer_concentration(staging(spark, data_dir).staged)
 
 

@@ -22,44 +22,53 @@ def master_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty status tables of each fiscal database by name pattern, with company and row count."""
     t = Tables(spark, data_dir)
     return catalog.discover_tables(t.catalog_units, t.companies)
 
 
 def table_storage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and allocated, used and unused space of every non-empty user table."""
     t = Tables(spark, data_dir)
     return catalog.table_storage_stats(t.catalog_units, t.companies)
 
 
 def storage_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables, rows and allocated space of non-empty user tables per database and company."""
     t = Tables(spark, data_dir)
     return storage.storage_by_company(t.catalog_units, t.companies)
 
 
 def top_tables_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest non-empty user tables of each database by allocated space."""
     return storage.top_tables_by_size(Tables(spark, data_dir).catalog_units)
 
 
 def required_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct imported-table names that the selected reports require."""
     return imports.required_names(Tables(spark, data_dir).report_config).select("refquery")
 
 
 def import_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each required name with every non-empty table named by it, bare or with the T_ prefix."""
     t = Tables(spark, data_dir)
     return imports.import_name_matches(t.report_config, t.catalog_units)
 
 
 def report_import_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal database, each required name with its tables, or one row showing it missing."""
     t = Tables(spark, data_dir)
     return imports.report_import_coverage(t.report_config, t.catalog_units, t.companies)
 
 
 def missing_imports_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal database, the required names that no company has loaded."""
     t = Tables(spark, data_dir)
     return imports.missing_imports_by_year(t.report_config, t.catalog_units)
 
 
 def config_token_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspicious names in report import maps: empty, blank, case variants, never imported."""
     t = Tables(spark, data_dir)
     return imports.config_token_anomalies(t.report_config, t.catalog_units)
 

@@ -10,42 +10,51 @@ from auditspark.sources.tables import Tables
 
 
 def report_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 most recent non-informational log entries of the last 30 days, with their import runs."""
     t = Tables(spark, data_dir)
     return logs.report_error_log(t.build_log, t.import_history)
 
 
 def error_counts_by_module_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log entries per module, day and normalised level."""
     return logs.error_counts_by_module_day(Tables(spark, data_dir).build_log)
 
 
 def errors_per_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and warning entries per import run, unknown runs included."""
     t = Tables(spark, data_dir)
     return logs.errors_per_import(t.build_log, t.import_history)
 
 
 def import_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import runs, failures and mean duration per target system and month."""
     return logs.import_durations(Tables(spark, data_dir).import_history)
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actions whose company, status or reviewer login refers to nothing."""
     t = Tables(spark, data_dir)
     return quality.orphan_references(t.control_actions, t.companies, t.action_statuses, t.app_users)
 
 
 def duplicate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids used more than once within a source table, with the number of distinct rows."""
     return quality.duplicate_source_rows(Tables(spark, data_dir).control_actions)
 
 
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and rule: rule definitions and matching actions, with a coverage status."""
     return quality.rule_coverage(staging(spark, data_dir).staged, Tables(spark, data_dir).ccm_rules)
 
 
 def rejected_rows_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violating row of each rejected source table, with the rules it breaks."""
     t = Tables(spark, data_dir)
     return quality.rejected_rows_detail(t.control_actions, t.companies)
 
 
 def rule_report_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report codes cited by rules or configured, with rule counts and link status."""
     t = Tables(spark, data_dir)
     return quality.rule_report_links(t.ccm_rules, t.report_config)
 

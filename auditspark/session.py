@@ -19,13 +19,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "auditspark", **conf: str) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "auditspark", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    Extra keyword settings use underscores for dots, e.g.
+    ``master=None`` keeps the master chosen by ``spark-submit``. Extra
+    keyword settings use underscores for dots, e.g.
     ``spark_sql_shuffle_partitions="8"``.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
