@@ -1,23 +1,37 @@
 """Exact and approximate quantiles per group, without one task per group.
 
 A group here can be very large (all cases of one rule code), so an exact
-quantile never collects a group's values in one place. The exact version
-refines in two steps:
-
-1. count values per ``(group, value)`` (partial aggregation, which also folds
-   ties), then per ``(group, bucket)`` with fixed-width value buckets;
-2. a running count over the small bucket table finds the one bucket that
-   holds the target rank; only that bucket's distinct values are ordered.
+quantile never orders a whole group in one place. Values are first counted
+per ``(group, value)`` (partial aggregation, which also folds ties). Each
+value then gets a fine bucket index ``f`` within its group's range, split
+into ``levels`` nested digits of ``fanout`` buckets each. Level by level, a
+running count over at most ``fanout`` bucket rows per group finds the one
+bucket holding the target rank and keeps only its values. The last bucket
+spans ``range / fanout ** levels``; only its distinct values are ordered.
+Because coarser buckets are integer divisions of ``f``, the levels nest
+exactly, whatever the floating-point rounding of ``f``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP = "_g"
+DEFAULT_FANOUT = 65536
+DEFAULT_LEVELS = 2
+
+
+def _target_bucket(rows: DataFrame, bucket, limits: DataFrame) -> DataFrame:
+    """Per group, the bucket where the running count first reaches ``_need``."""
+    counts = rows.groupBy(GROUP, bucket.alias("_b")).agg(F.sum("_c").alias("_bc"))
+    upto = Window.partitionBy(GROUP).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = counts.join(limits, GROUP).withColumn("_cum", F.col("_before") + F.sum("_bc").over(upto))
+    hit = counts.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_bc") < F.col("_need")))
+    return hit.select(GROUP, F.col("_b").alias("_t"), (F.col("_cum") - F.col("_bc")).alias("_before"), "_need")
 
 
 def lower_quantile(
@@ -25,8 +39,9 @@ def lower_quantile(
     groups: Sequence[str],
     value: str,
     q: float,
-    bucket_width: float = 1.0,
     alias: str = "quantile",
+    fanout: int = DEFAULT_FANOUT,
+    levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Smallest value ``v`` of each group with ``count(value <= v) >= q * n``.
 
@@ -34,23 +49,32 @@ def lower_quantile(
     group columns and ``alias``.
     """
     g = df.where(F.col(value).isNotNull()).select(F.struct(*groups).alias(GROUP), F.col(value).alias("_v"))
-    distinct = g.groupBy(GROUP, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn(
-        "_b", F.floor(F.col("_v") / F.lit(bucket_width))
-    )
-    buckets = distinct.groupBy(GROUP, "_b").agg(F.sum("_c").alias("_bc"))
-    upto = Window.partitionBy(GROUP).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(GROUP)
-    buckets = (
-        buckets.withColumn("_cum", F.sum("_bc").over(upto))
-        .withColumn("_n", F.sum("_bc").over(whole))
-        .withColumn("_need", F.lit(q) * F.col("_n"))
-        .withColumn("_before", F.col("_cum") - F.col("_bc"))
+    distinct = g.groupBy(GROUP, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranges = distinct.groupBy(GROUP).agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_n")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = fanout ** levels
+    span = F.col("_hi") - F.col("_lo")
+    fine = F.when(span > 0, F.least(
+        F.floor((F.col("_v") - F.col("_lo")) / span * F.lit(float(cells))), F.lit(cells - 1)
+    )).otherwise(F.lit(0)).cast("long")
+    indexed = (
+        distinct.join(ranges, GROUP).withColumn("_f", fine).select(GROUP, "_v", "_c", "_f")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    target = buckets.where((F.col("_cum") >= F.col("_need")) & (F.col("_before") < F.col("_need")))
-    inside = distinct.join(target.select(GROUP, "_b", "_before", "_need"), [GROUP, "_b"])
+    limits = ranges.select(GROUP, F.lit(0).cast("long").alias("_before"), (F.lit(q) * F.col("_n")).alias("_need"))
+    rows = indexed
+    for level in range(1, levels + 1):
+        digit = F.floor(F.col("_f") / F.lit(fanout ** (levels - level))).cast("long")
+        # One row per group; kept so later levels do not derive it again.
+        target = _target_bucket(rows, digit, limits).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = rows.join(target.select(GROUP, "_t"), GROUP).where(digit == F.col("_t")).drop("_t")
+        limits = target.select(GROUP, "_before", "_need")
     running = Window.partitionBy(GROUP).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hits = inside.withColumn("_run", F.col("_before") + F.sum("_c").over(running)).where(
-        F.col("_run") >= F.col("_need")
+    hits = (
+        rows.join(limits, GROUP)
+        .withColumn("_run", F.col("_before") + F.sum("_c").over(running))
+        .where(F.col("_run") >= F.col("_need"))
     )
     out = hits.groupBy(GROUP).agg(F.min("_v").alias(alias))
     return out.select(*[F.col(f"{GROUP}.{c}").alias(c) for c in groups], alias)

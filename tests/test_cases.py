@@ -59,3 +59,25 @@ def test_lag_quantiles_are_actual_durations_near_exact_rank(spark, sf001, duck_s
             assert ranks, (r["case_code"], q, got)
             target = math.ceil(q * n)
             assert min(abs(k - target) for k in ranks) <= slack
+
+
+def test_lower_quantile_equals_brute_force(spark):
+    import random
+
+    from auditspark.operators.quantiles import lower_quantile
+
+    # Made-up values: a wide group, a group clustered inside one tiny range,
+    # a group of one repeated value, a single-value group and NULLs.
+    rnd = random.Random(7)
+    rows = [("wide", rnd.uniform(0, 5000)) for _ in range(3000)]
+    rows += [("tight", 100.0 + rnd.randrange(0, 50) * 1e-9) for _ in range(2000)]
+    rows += [("same", 3.5)] * 500 + [("one", 42.0), ("wide", None), (None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for q in (0.5, 0.9, 0.01, 1.0):
+        got = {r["g"]: r["quantile"] for r in lower_quantile(df, ["g"], "v", q, fanout=16, levels=2).collect()}
+        want = {}
+        for key in {k for k, _ in rows}:
+            values = sorted(v for k, v in rows if k == key and v is not None)
+            n = len(values)
+            want[key] = next(v for i, v in enumerate(values) if i + 1 >= q * n)
+        assert got == want, q
