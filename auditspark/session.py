@@ -40,14 +40,17 @@ def build_session(master: str | None = "local[*]", app_name: str = "auditspark",
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for intermediate tables.
 
-    The folder comes from ``spark.checkpoint.dir``. When the session does not
-    name one (a local test session), a fresh folder is created and set, so
-    that later calls and ``DataFrame.checkpoint`` use the same place.
+    The folder comes from ``spark.checkpoint.dir``. Only a local session
+    without one gets a fresh temporary folder (set on the session, so later
+    calls and ``DataFrame.checkpoint`` use the same place); on a cluster an
+    unset folder is an error, as executors cannot share a local one.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="auditspark-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if not spark.sparkContext.getCheckpointDir():
