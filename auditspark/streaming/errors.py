@@ -5,7 +5,9 @@ entries arrive up to 60 days after newer ones, so the watermark trails the
 newest event by more than that and no late entry is dropped, while windows
 older than the watermark leave the state. Counts are written in update mode
 into idempotent batch partitions; the latest count of each window is its
-current value, and a window's count stops changing once it is finalised.
+current value. A second query on the same stream writes each window once,
+in append mode, when the watermark passes its end: that output holds only
+final counts, written as they finalise.
 """
 
 from __future__ import annotations
@@ -26,14 +28,8 @@ VALUES = ["errors", "warnings", "others"]
 COUNTS_SCHEMA = "module string, window_start timestamp_ntz, errors long, warnings long, others long"
 
 
-def start_error_counts(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
-) -> StreamingQuery:
-    """Start the hourly error-count stream over log files below ``source_dir``."""
+def hourly_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The streaming hourly counts per module, with the late-entry watermark."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["build_log"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -55,9 +51,20 @@ def start_error_counts(
         F.count_if(F.col("level") == "WARNING").alias("warnings"),
         F.count_if(~F.col("level").isin("ERROR", "WARNING")).alias("others"),
     )
-    out = counts.select("module", F.col("w.start").cast("timestamp_ntz").alias("window_start"), *VALUES)
+    return counts.select("module", F.col("w.start").cast("timestamp_ntz").alias("window_start"), *VALUES)
+
+
+def start_error_counts(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = 1,
+) -> StreamingQuery:
+    """Start the stream of current hourly counts (update mode)."""
     return (
-        out.writeStream.outputMode("update")
+        hourly_counts(spark, source_dir, max_files_per_trigger)
+        .writeStream.outputMode("update")
         .foreachBatch(batch_writer(output_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
@@ -65,6 +72,30 @@ def start_error_counts(
     )
 
 
+def start_final_error_counts(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = 1,
+) -> StreamingQuery:
+    """Start the stream that appends each window's count once it is final."""
+    return (
+        hourly_counts(spark, source_dir, max_files_per_trigger)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def final_error_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Windows whose counts are final (the watermark has passed them)."""
+    return spark.read.schema(COUNTS_SCHEMA).parquet(output_dir)
+
+
 def error_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current count of every (module, hour) window written so far."""
     return latest_per_key(read_batches(spark, output_dir, COUNTS_SCHEMA), KEYS, VALUES)
