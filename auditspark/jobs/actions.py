@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from auditspark.jobs.common import CASED_CTE, STAGED_ACTIONS_CTE, staging
 from auditspark.operators.staging import STAGED_COLUMNS

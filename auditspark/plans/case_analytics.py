@@ -18,7 +18,6 @@ from auditspark.functions.text import norm, qualified_name
 from auditspark.functions.timefmt import DEFAULT_AS_OF, hours_between, micros_between, ts_literal
 from auditspark.operators.cases import (
     CASE,
-    case_columns,
     case_summary,
     consecutive_pairs,
     latest_per_case,
