@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditspark.jobs.common import STAGED_ACTIONS_CTE, staging
 from auditspark.plans import access
+from auditspark.session import run_dir
+from auditspark.sinks.csv import read_csv, write_csv
 from auditspark.sources.tables import Tables
 
 
@@ -15,8 +17,14 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def report_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and role: profile, profile companies, and companies and reports supervised or controlled."""
-    return access.report_user_access(*_inputs(spark, data_dir))
+    """Per user and role: profile, profile companies, and companies and reports supervised or controlled.
+
+    Written as a CSV report with a header; the result is the report read back.
+    """
+    report = access.report_user_access(*_inputs(spark, data_dir))
+    path = f"{run_dir(spark, 'user-access')}/report"
+    write_csv(report, path)
+    return read_csv(spark, path, report.schema)
 
 
 def user_access_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from auditspark.operators.staging import drop_placeholders as _drop_placeholders
 from auditspark.operators.upsert import merge_batches, merged, monthly_batches
 from auditspark.plans import action_reports, fiscal_year
 from auditspark.session import run_dir
+from auditspark.sinks.csv import read_csv, write_csv
 from auditspark.sources.tables import CONTROL_ACTIONS, Tables, scan_table as _scan_table, table_path
 
 
@@ -24,8 +25,14 @@ def drop_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_control_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated staged action history (accepted source tables only)."""
-    return staging(spark, data_dir).staged.select(*STAGED_COLUMNS)
+    """The validated staged action history (accepted source tables only).
+
+    The history (by fiscal database), the rejection report and the audit of
+    rows found against rows staged are written to a fresh output folder; the
+    result is the written history.
+    """
+    root = run_dir(spark, "staging")
+    return fiscal_year.write_staging(spark, staging(spark, data_dir), root).select(*STAGED_COLUMNS)
 
 
 def staging_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +40,20 @@ def staging_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging(spark, data_dir).rejections
 
 
+def _report_by_year(spark: SparkSession, report: DataFrame, purpose: str) -> DataFrame:
+    """Write a report as one quoted UTF-8 CSV per fiscal database; return it read back."""
+    path = f"{run_dir(spark, purpose)}/report"
+    write_csv(report, path, partition_by=("database_name",))
+    return read_csv(spark, path, report.schema).drop("database_name")
+
+
 def report_all_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every real review action of the staged history with its rule monitoring name and status label."""
     t = Tables(spark, data_dir)
-    return action_reports.report_all_actions(
-        staging(spark, data_dir).staged, t.ccm_rules, t.action_statuses
+    report = action_reports.report_all_actions(
+        staging(spark, data_dir).staged, t.ccm_rules, t.action_statuses, extra=("database_name",)
     )
+    return _report_by_year(spark, report, "all-actions")
 
 
 def fiscal_year_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +76,10 @@ def upsert_staged_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review case's latest real actions (all ties) with rule and status labels and the case fingerprint."""
     t = Tables(spark, data_dir)
-    return action_reports.report_last_status(
-        staging(spark, data_dir).staged, t.ccm_rules, t.action_statuses
+    report = action_reports.report_last_status(
+        staging(spark, data_dir).staged, t.ccm_rules, t.action_statuses, extra=("database_name",)
     )
+    return _report_by_year(spark, report, "last-status")
 
 
 SCAN_TABLE_SQL = "SELECT * FROM control_actions"

@@ -11,24 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from auditspark.functions.timefmt import DEFAULT_AS_OF, months_before
 from auditspark.session import run_dir
 from auditspark.sources.tables import TABLE_SCHEMAS, Tables
-from auditspark.upkeep.retention import apply_policies, write_retained
+from auditspark.upkeep.retention import apply_policies, current_snapshot, new_snapshot_path, write_retained
 
 RETENTION_MONTHS = 13
 
 
 def retention_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build-log rows that survive a 13-month retention cut, read from the new snapshot."""
-    snapshot = f"{run_dir(spark, 'retention')}/build_log"
+    """Build-log rows that survive a 13-month retention cut, read from the new snapshot.
+
+    The deleted count is checked against the rows before and kept, and logged.
+    """
+    root = run_dir(spark, "retention")
     cutoff = months_before(DEFAULT_AS_OF, RETENTION_MONTHS)
-    write_retained(Tables(spark, data_dir).build_log, "log_date", cutoff, snapshot)
-    return spark.read.schema(TABLE_SCHEMAS["build_log"]).parquet(snapshot)
+    write_retained(Tables(spark, data_dir).build_log, "log_date", cutoff, new_snapshot_path(root, "build_log"))
+    return current_snapshot(spark, root, "build_log").select(*TABLE_SCHEMAS["build_log"].fieldNames())
 
 
 def retention_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the five-table retention policy; one audit row per table."""
     t = Tables(spark, data_dir)
-    base = run_dir(spark, "retention-policy")
-    return apply_policies(spark, t.get, lambda table: f"{base}/{table}")
+    root = run_dir(spark, "retention-policy")
+    return apply_policies(spark, t.get, lambda table: new_snapshot_path(root, table))
 
 
 RETENTION_DELETE_SQL = """

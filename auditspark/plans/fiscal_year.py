@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditspark.operators.staging import STAGED_COLUMNS, stage_actions
+from auditspark.operators.staging import STAGED_COLUMNS, Staging, stage_actions
 from auditspark.plans import action_reports, imports
 from auditspark.sinks.csv import write_csv
 from auditspark.sinks.versioned import write_versioned
@@ -33,6 +33,26 @@ def _by_year(df: DataFrame, path: str) -> int:
     return write_csv(df, path, partition_by=BY_YEAR)
 
 
+def write_staging(spark: SparkSession, staging: Staging, root: str) -> DataFrame:
+    """Write one staging run below ``root``; return the staged history read back.
+
+    ``staged/``: the accepted rows as Parquet partitioned by fiscal database
+    (a rerun replaces only the years it staged); ``rejections/``: one CSV row
+    per rejected source table with its violation counts; ``audit/``: rows
+    found against rows staged per source table.
+    """
+    staged_path = f"{root}/staged"
+    (
+        staging.staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*BY_YEAR)
+        .parquet(staged_path)
+    )
+    write_csv(staging.rejections, f"{root}/rejections", single_file=True)
+    write_csv(staging.audit, f"{root}/audit", single_file=True)
+    return spark.read.parquet(staged_path).select(*STAGED_COLUMNS, *BY_YEAR)
+
+
 def fiscal_year_reports(
     spark: SparkSession,
     actions: DataFrame,
@@ -47,14 +67,7 @@ def fiscal_year_reports(
 ) -> DataFrame:
     """Run the yearly batch into ``output_root``; return the staging audit."""
     staging = stage_actions(actions, companies)
-    staged_path = f"{output_root}/staged"
-    (
-        staging.staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*BY_YEAR)
-        .parquet(staged_path)
-    )
-    staged = spark.read.parquet(staged_path).select(*STAGED_COLUMNS, *BY_YEAR)
+    staged = write_staging(spark, staging, output_root)
 
     outputs = {
         "all_actions": action_reports.report_all_actions(staged, rules, statuses, extra=BY_YEAR),

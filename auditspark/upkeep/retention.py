@@ -2,9 +2,11 @@
 
 Parquet has no ``DELETE``, and a table cannot be overwritten while it is
 read. Retention therefore writes the surviving rows to a new snapshot
-folder and reports counts observed during that single write: rows before,
-rows deleted and rows kept, which must add up. Readers switch to the new
-snapshot; the old one stays until its owner drops it.
+folder, ``<root>/<table>/snapshot=v<write time>``, and reports counts
+observed during that single write: rows before, rows deleted and rows kept,
+which must add up. The newest snapshot is the table's current version, so
+writing it is the switch; :func:`current_snapshot` reads it. Older
+snapshots stay until their owner drops them.
 
 Rows at the cutoff and rows with a NULL date are kept. Retention is
 idempotent: applied again with the same ``as_of``, it deletes nothing.
@@ -13,6 +15,7 @@ idempotent: applied again with the same ``as_of``, it deletes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +23,30 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auditspark.functions.timefmt import DEFAULT_AS_OF, months_before, ts_literal
+from auditspark.sinks.versioned import file_listing
+
+LOG = logging.getLogger(__name__)
+SNAPSHOT = "snapshot"
+
+
+def new_snapshot_path(root: str, table: str) -> str:
+    """A new snapshot folder of ``table``, ordered after every earlier one."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return f"{root.rstrip('/')}/{table}/{SNAPSHOT}=v{stamp}"
+
+
+def current_snapshot(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The newest snapshot of ``table`` below ``root``.
+
+    The snapshot is found from a file listing (metadata only); only its own
+    files are read.
+    """
+    base = f"{root.rstrip('/')}/{table}"
+    name = F.regexp_extract("path", rf"/{SNAPSHOT}=(v[0-9]+)/", 1)
+    latest = file_listing(spark, base).select(F.max(name)).first()[0]
+    if not latest:
+        raise FileNotFoundError(f"no snapshot of {table} below {root}")
+    return spark.read.parquet(f"{base}/{SNAPSHOT}={latest}")
 
 
 def survivors_condition(column: str, cutoff: dt.datetime) -> Column:
@@ -59,6 +86,8 @@ def write_retained(df: DataFrame, column: str, cutoff: dt.datetime, snapshot: st
     n_kept = int(after.get["n"])
     if n_kept + n_deleted != n_before:
         raise RuntimeError(f"retention counts do not add up: {n_kept} + {n_deleted} != {n_before}")
+    LOG.info("retention on %s before %s: %d rows, %d deleted, %d kept -> %s",
+             column, cutoff, n_before, n_deleted, n_kept, snapshot)
     return RetentionResult(cutoff, n_before, n_deleted, n_kept, snapshot)
 
 

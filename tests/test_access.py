@@ -27,11 +27,21 @@ def test_matches_duckdb_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
     assert_same(getattr(access, name)(spark, odd_dir), duck_odd, sql)
 
 
-@pytest.mark.parametrize("name", ["user_directory_masked", "report_user_access", "user_access_dedup"])
+@pytest.mark.parametrize("name", ["masked_users", "report_user_access", "user_access_dedup"])
 def test_password_column_is_never_read(spark, sf001, name):
-    df = getattr(access, name)(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "usr_pwd:" not in plan.replace(" ", "")
+    from auditspark.plans import access as plans
+    from auditspark.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    if name == "masked_users":
+        df = plans.masked_users(t.app_users)
+    else:
+        df = getattr(plans, name)(t.app_users, t.profiles, t.profile_companies, t.companies,
+                                  t.user_assignments, t.ccm_rules)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = df._jdf.queryExecution().explainString(mode)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "usr_login" in line]
+    assert schemas and all("usr_pwd:" not in line for line in schemas)
     assert {r["usr_pwd"] for r in df.select("usr_pwd").distinct().collect()} == {"***"}
 
 

@@ -43,3 +43,21 @@ def test_failed_policy_does_not_stop_the_others(spark, sf001, scratch):
     assert out["missing"]["status"] == "failed"
     assert out["import_history"]["status"] == "ok"
     assert out["import_history"]["cutoff"] == dt.datetime(2022, 5, 1)
+
+
+def test_second_run_from_the_current_snapshot_deletes_nothing(spark, sf001, scratch):
+    from auditspark.sources.tables import Tables
+    from auditspark.upkeep.retention import current_snapshot, new_snapshot_path
+
+    t = Tables(spark, sf001)
+    policies = [Policy("build_log", "log_date", 13), Policy("import_history", "htr_date_import", 26)]
+    first = {r["table_name"]: r for r in apply_policies(
+        spark, t.get, lambda name: new_snapshot_path(scratch, name), policies).collect()}
+    second = {r["table_name"]: r for r in apply_policies(
+        spark, lambda name: current_snapshot(spark, scratch, name),
+        lambda name: new_snapshot_path(scratch, name), policies).collect()}
+    for name in ("build_log", "import_history"):
+        assert second[name]["rows_deleted"] == 0
+        assert second[name]["rows_before"] == first[name]["rows_before"] - first[name]["rows_deleted"]
+        assert len(os.listdir(os.path.join(scratch, name))) == 2
+    assert current_snapshot(spark, scratch, "build_log").count() == second["build_log"]["rows_before"]
