@@ -95,6 +95,11 @@ def reviewer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.reviewer_concentration(staging(spark, data_dir).staged)
 
 
+def overdue_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases with no action for more than 30 days before the run date, with their last reviewer."""
+    return ca.overdue_open_cases(staging(spark, data_dir).staged)
+
+
 _CASE = "ct, ck, cc, cn"
 
 # Staged actions with the last date of their case, ``last_d``.
@@ -232,3 +237,18 @@ per AS (
 SELECT "schema", case_code, sum(n) AS actions, count(*) AS reviewers, max(n) AS top_reviewer_actions,
        max(n) / sum(n) AS top_reviewer_share
 FROM per GROUP BY "schema", case_code"""
+
+OVERDUE_OPEN_CASES_SQL = f"""WITH {_LAST_CTE},
+per_case AS (
+  SELECT ct, ck, cc, cn, max(ccs_date) AS last_date,
+         max(ccs_status) FILTER (WHERE ccs_date = last_d) AS latest_status,
+         max(lower(rtrim(ccs_usr_login))) FILTER (WHERE ccs_date = last_d) AS last_reviewer
+  FROM lc GROUP BY {_CASE}
+),
+aged AS (
+  SELECT *, CAST(floor(date_diff('microsecond', last_date, TIMESTAMP '2024-07-01 00:00:00') / 86400000000.0) AS INTEGER) AS days_since_last
+  FROM per_case
+)
+SELECT ct AS tablename, ck AS case_key, cc AS case_code, cn AS case_name, last_date, days_since_last,
+       latest_status, last_reviewer
+FROM aged WHERE latest_status <> 5 AND days_since_last > 30"""

@@ -274,3 +274,29 @@ def reviewer_concentration(staged: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviewers"),
         F.max("n").alias("top_reviewer_actions"),
     ).withColumn("top_reviewer_share", F.col("top_reviewer_actions") / F.col("actions"))
+
+
+DEFAULT_SLA_DAYS = 30
+
+
+def overdue_open_cases(staged: DataFrame, as_of=DEFAULT_AS_OF, sla_days: int = DEFAULT_SLA_DAYS) -> DataFrame:
+    """Open cases whose last action is more than ``sla_days`` days before ``as_of``.
+
+    Each with its last date, whole days since, latest status and last
+    reviewer (the greatest normalised login among the actions at the last
+    date, NULL if none has one). The reviewer comes from the latest actions
+    only, found by the (case, date) semi-join, so a hot case never gathers.
+    """
+    cased = with_case(staged)
+    summary = case_summary(cased)
+    days = F.floor(micros_between("last_date", ts_literal(as_of)) / F.lit(86_400_000_000))
+    late = summary.where((F.col("latest_status") != F.lit(CLOSED_STATUS)) & (days > F.lit(sla_days)))
+    reviewers = latest_per_case(cased).groupBy(CASE).agg(F.max(norm("ccs_usr_login")).alias("last_reviewer"))
+    return late.join(reviewers, CASE, "left").select(
+        *[F.col(f"{CASE}.{c}").alias(o) for c, o in
+          (("case_table", "tablename"), ("case_key", "case_key"), ("case_code", "case_code"), ("case_name", "case_name"))],
+        "last_date",
+        days.cast("int").alias("days_since_last"),
+        F.col("latest_status").cast("int").alias("latest_status"),
+        "last_reviewer",
+    )

@@ -21,6 +21,7 @@ EXACT = [
     ("approx_top_reviewers", cases.APPROX_TOP_REVIEWERS_SQL),
     ("open_case_aging", cases.OPEN_CASE_AGING_SQL),
     ("reviewer_concentration", cases.REVIEWER_CONCENTRATION_SQL),
+    ("overdue_open_cases", cases.OVERDUE_OPEN_CASES_SQL),
 ]
 
 
