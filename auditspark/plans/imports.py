@@ -49,7 +49,10 @@ def required_names(reports: DataFrame) -> DataFrame:
     smallest spelling.
     """
     tokens = map_tokens(reports)
-    return tokens.groupBy(norm("token").alias("_name")).agg(F.min("token").alias("refquery"))
+    # The spellings of one name are few; collecting them keeps the aggregate
+    # hash-based, where a string min would force a sort-based one.
+    smallest = F.array_min(F.collect_set("token"))
+    return tokens.groupBy(norm("token").alias("_name")).agg(smallest.alias("refquery"))
 
 
 def name_candidates(tables: DataFrame, table: str = "table_name") -> DataFrame:
