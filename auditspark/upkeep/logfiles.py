@@ -11,9 +11,9 @@ append mode. Before appending, lines whose source file is already archived
 are removed with an anti-join, so a rerun (or a retry after a failure
 between the write and the removal) adds nothing and loses nothing.
 
-Ages use file modification times as Spark reports them
-(``_metadata.file_modification_time`` for text, ``modificationTime`` for
-listings); the library never deletes a path itself.
+Ages use file modification times from a metadata-only listing, read as
+UTC wall-clock times so that they compare with the zone-free ``as_of``
+whatever the session's time zone; the library never deletes a path itself.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ ARCHIVE_SCHEMA = "folder string, source_path string, line string, run_id string,
 
 
 def _ntz(c):
-    return F.col(c).cast("timestamp_ntz")
+    return _ntz_of(F.col(c) if isinstance(c, str) else c)
 
 
 def log_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -64,7 +64,13 @@ def folder_ages(spark: SparkSession, log_root: str) -> DataFrame:
 
 
 def _ntz_max(c: str):
-    return F.max(F.col(c)).cast("timestamp_ntz")
+    return _ntz_of(F.max(F.col(c)))
+
+
+def _ntz_of(instant):
+    """A file-time instant as a zone-free UTC wall-clock time, whatever the session zone."""
+    local = instant.cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
 
 
 def archived_sources(spark: SparkSession, archive_root: str) -> DataFrame | None:
