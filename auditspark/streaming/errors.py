@@ -39,9 +39,10 @@ def hourly_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: i
         .where(F.col("log_date").isNotNull() & level.isNotNull() & (level != F.lit("INFO")))
         .select(
             upper_key("log_module").alias("module"),
-            # Watermarks need a zoned timestamp; the cast and the one back
-            # below use the same session zone, so hours are unchanged.
-            F.col("log_date").cast("timestamp").alias("event_time"),
+            # Watermarks need a zoned timestamp: the zone-free date is read
+            # as UTC, so hour windows align with its own hours in any zone.
+            F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("log_date"))
+            .cast("timestamp").alias("event_time"),
             level.alias("level"),
         )
         .withWatermark("event_time", LATE_TOLERANCE)
@@ -51,7 +52,8 @@ def hourly_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: i
         F.count_if(F.col("level") == "WARNING").alias("warnings"),
         F.count_if(~F.col("level").isin("ERROR", "WARNING")).alias("others"),
     )
-    return counts.select("module", F.col("w.start").cast("timestamp_ntz").alias("window_start"), *VALUES)
+    start = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("w.start").cast("timestamp_ntz"))
+    return counts.select("module", start.alias("window_start"), *VALUES)
 
 
 def start_error_counts(
