@@ -12,7 +12,7 @@ the raw action rows whose table name matches a SQL ``LIKE`` pattern
 3. rejects every source table with at least one violation, as one insert
    per table would fail as a whole, and keeps the others.
 
-The verdict needs one pass over the rows: a single aggregation by
+The checks need one pass over the rows: a single aggregation by
 ``(source table, ccs_id)`` feeds a second, tiny aggregation by source table.
 The rejected-table list is bounded by the number of source tables and is
 broadcast into a ``left_anti`` join, so the hot source table that holds a
@@ -96,7 +96,7 @@ def length_violation(limits: dict[str, int] = LENGTH_LIMITS) -> Column:
     return cond
 
 
-def table_verdicts(rows: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> DataFrame:
+def check_tables(rows: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> DataFrame:
     """Per source table: rows found and staged, and violation counts.
 
     ``rows`` are source rows with provenance, placeholders still present.
@@ -119,7 +119,7 @@ def table_verdicts(rows: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> D
         F.count_if("_long").alias("_long"),
     )
     duplicated = F.col("ccs_id").isNotNull() & (F.col("_kept") > 1)
-    verdicts = per_id.groupBy(*SOURCE_KEYS).agg(
+    checks = per_id.groupBy(*SOURCE_KEYS).agg(
         F.sum("_found").alias("rows_found"),
         F.sum("_kept").alias("rows_remaining"),
         F.sum("_null").alias("null_rows"),
@@ -127,7 +127,7 @@ def table_verdicts(rows: DataFrame, limits: dict[str, int] = LENGTH_LIMITS) -> D
         F.sum("_long").alias("too_long_rows"),
     )
     violations = F.col("null_rows") + F.col("duplicate_id_rows") + F.col("too_long_rows")
-    return verdicts.withColumns(
+    return checks.withColumns(
         {
             "tablename": qualified_name("database_name", "schema_name", "table_name"),
             "accepted": violations == F.lit(0),
@@ -140,23 +140,23 @@ class Staging:
     """The outputs of one staging run.
 
     ``staged``: accepted rows with provenance (``STAGED_COLUMNS`` plus
-    ``database_name``). ``verdicts``: one row per source table.
+    ``database_name``). ``checks``: one row per source table.
     """
 
     staged: DataFrame
-    verdicts: DataFrame
+    checks: DataFrame
 
     @property
     def rejections(self) -> DataFrame:
         """One row per rejected table with its violation counts."""
-        return self.verdicts.where(~F.col("accepted")).select(
+        return self.checks.where(~F.col("accepted")).select(
             "tablename", "null_rows", "duplicate_id_rows", "too_long_rows"
         )
 
     @property
     def audit(self) -> DataFrame:
         """Rows found against rows staged, per source table."""
-        return self.verdicts.select(
+        return self.checks.select(
             "database_name",
             "tablename",
             "rows_found",
@@ -173,11 +173,11 @@ def stage_actions(
 ) -> Staging:
     """Stage the source tables found in ``actions``; see the module notes."""
     rows = with_provenance(source_rows(actions, pattern), companies)
-    verdicts = persisted(table_verdicts(rows, limits))
-    rejected = bounded_broadcast(verdicts.where(~F.col("accepted")).select(*SOURCE_KEYS))
+    checks = persisted(check_tables(rows, limits))
+    rejected = bounded_broadcast(checks.where(~F.col("accepted")).select(*SOURCE_KEYS))
     staged = (
         drop_placeholders(rows)
         .join(rejected, SOURCE_KEYS, "left_anti")
         .select(*STAGED_COLUMNS, "database_name")
     )
-    return Staging(staged=staged, verdicts=verdicts)
+    return Staging(staged=staged, checks=checks)

@@ -2,7 +2,7 @@
 
 A bundle is one folder holding a gzip-compressed CSV dataset per table.
 Executors compress while they write, so no uncompressed copy ever exists.
-Only table names travel through the driver; each table is scanned and
+Only table names travel through Spark's driver; each table is scanned and
 written by the executors without a shuffle.
 """
 
