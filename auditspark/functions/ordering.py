@@ -46,9 +46,12 @@ def pack(date: str | Column, *ints: str | Column) -> Column:
 def unpack_int(packed: str | Column, position: int, count: int) -> Column:
     """Integer ``position`` (0-based) of the ``count`` packed after the date.
 
-    The remainder is taken first, so the division works on a small number.
+    The remainder is taken first, so the division works on a small number,
+    and the lower slots are subtracted before dividing, so the division is
+    exact (decimal division rounds its result to six places).
     """
     below = count - position
     low = F.pmod(_c(packed), _big(SLOT ** below))
-    slot = F.floor(low / _big(SLOT ** (below - 1)))
+    unit = _big(SLOT ** (below - 1))
+    slot = F.floor((low - F.pmod(low, unit)) / unit)
     return (slot - _big(OFFSET)).cast("int")
