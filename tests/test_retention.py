@@ -61,3 +61,18 @@ def test_second_run_from_the_current_snapshot_deletes_nothing(spark, sf001, scra
         assert second[name]["rows_before"] == first[name]["rows_before"] - first[name]["rows_deleted"]
         assert len(os.listdir(os.path.join(scratch, name))) == 2
     assert current_snapshot(spark, scratch, "build_log").count() == second["build_log"]["rows_before"]
+
+
+def test_months_before_matches_spark_month_arithmetic(spark):
+    import random
+
+    from auditspark.functions.timefmt import months_before
+
+    rnd = random.Random(5)
+    days = [dt.datetime(2024, 3, 31, 10), dt.datetime(2024, 2, 29, 23, 59, 59), dt.datetime(2023, 12, 31),
+            dt.datetime(2024, 7, 1)]
+    days += [dt.datetime(2020, 1, 1) + dt.timedelta(minutes=rnd.randrange(0, 3_000_000)) for _ in range(200)]
+    cases = [(d, m) for d in days for m in (0, 1, 12, 13, 26)]
+    df = spark.createDataFrame(cases, "d timestamp_ntz, m int")
+    got = df.selectExpr("d", "m", "timestampadd(MONTH, -m, d) AS cut").collect()
+    assert all(months_before(r["d"], r["m"]) == r["cut"] for r in got)
