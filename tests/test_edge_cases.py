@@ -182,3 +182,12 @@ def test_retention_cutoffs(spark):
         [(1, cutoff - dt.timedelta(seconds=1)), (2, cutoff), (3, None)], "id int, ts timestamp_ntz"
     )
     assert sorted(r["id"] for r in retain(df, "ts", cutoff).collect()) == [2, 3]
+
+
+def test_report_date_uses_a_12_hour_clock_without_marker(spark):
+    from auditspark.functions.timefmt import report_date
+
+    stamps = [D(2022, 3, 2, h, 4, 5) for h in range(24)]
+    df = spark.createDataFrame([(s,) for s in stamps], "d timestamp_ntz")
+    got = [r[0] for r in df.select(report_date("d")).collect()]
+    assert got == [s.strftime("%Y-%m-%d %I:%M:%S") for s in stamps]
