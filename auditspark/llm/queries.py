@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditspark.llm.byte_model import score_texts
 from auditspark.llm.fingerprints import compare_edited
 from auditspark.llm.line_dedup import drop_boilerplate, page_host, page_text
 from auditspark.llm.ngram_join import link_similar
@@ -47,6 +48,11 @@ def ngram_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_similar(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def byte_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a context tree and under word counts."""
+    return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, compared with an edited copy and the next document."""
     return compare_edited(spark.read.parquet(f"{data_dir}/documents.parquet"))

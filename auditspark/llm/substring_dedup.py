@@ -30,7 +30,7 @@ FLUSH = 1 << 20
 # One window that may repeat: 96 bits of its hash, its document, 24 bits of
 # the document's text (to tell apart rows that share an id) and its place.
 _WINDOW = np.dtype([("high", "u8"), ("low", "u4"), ("doc_id", "i8"), ("version", "i4"), ("place", "i4")])
-_SENT = "bucket int, doc_id long, version int, windows binary"
+_SENT = "bucket int, windows binary"
 
 
 def _versions(words: Words) -> np.ndarray:
@@ -73,10 +73,19 @@ def _unpacked(data: bytes) -> np.ndarray:
     return found
 
 
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[]] * 4
-    types = (pa.int32(), pa.int64(), pa.int32(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["bucket", "doc_id", "version", "windows"])
+def _dealt(found: np.ndarray, bucket: np.ndarray, buckets: int, later: bool) -> pa.RecordBatch:
+    """One row for each bucket that has windows; those of later documents get negative buckets."""
+    order = np.lexsort((found["place"], found["doc_id"], bucket))
+    found, edges = found[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(edges))
+    packed = [_packed(found[edges[k] : edges[k + 1]]) for k in full.tolist()]
+    names = -1 - full if later else full
+    return pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), pa.array(packed, pa.binary())], ["bucket", "windows"])
+
+
+def _dealt_later(later: np.ndarray, buckets: int) -> pa.RecordBatch:
+    later["high"], later["low"] = 0, 0
+    return _dealt(later, later["doc_id"] % buckets, buckets, True)
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep_columns: bool = False) -> DataFrame:
@@ -98,14 +107,10 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep_column
 
     often = sketch_repeats(known, hashes_of)
 
-    def sent(held: list[np.ndarray]) -> pa.RecordBatch:
+    def sent(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first, later = _settle(np.concatenate(held))
-        rows = [(-1, *row) for row in _by_document(later)]
-        bucket = (first["high"] % np.uint64(buckets)).astype(np.int32)
-        first = first[np.lexsort((first["place"], first["doc_id"], bucket))]
-        edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
-        rows += [(k, None, None, _packed(first[edges[k] : edges[k + 1]])) for k in np.flatnonzero(np.diff(edges)).tolist()]
-        return _rows(rows)
+        yield _dealt(first, (first["high"] % np.uint64(buckets)).astype(np.int64), buckets, False)
+        yield _dealt_later(later, buckets)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -122,26 +127,30 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep_column
                 held.append(found)
                 n += len(found)
                 if n >= FLUSH:
-                    yield sent(held)
+                    yield from sent(held)
                     held, n = [], 0
         if n:
-            yield sent(held)
+            yield from sent(held)
 
     def settled(key: tuple, table: pa.Table) -> pa.Table:
         if key[0].as_py() < 0:
             return table
         later = _settle(np.concatenate([_unpacked(w) for w in table.column("windows").to_pylist()]))[1]
-        return pa.Table.from_batches([_rows([(-1, *row) for row in _by_document(later)])])
+        return pa.Table.from_batches([_dealt_later(later, buckets)])
+
+    def gathered(table: pa.Table) -> pa.Table:
+        rows = list(_by_document(np.concatenate([_unpacked(w) for w in table.column("windows").to_pylist()])))
+        columns = list(zip(*rows, strict=True)) or [[]] * 3
+        return pa.table({"doc_id": pa.array(columns[0], pa.int64()), "version": pa.array(columns[1], pa.int32()), "places": pa.array(columns[2], pa.binary())})
 
-    # Places that a task settled itself pass through in many small groups.
-    spread = F.when(F.col("bucket") < 0, -1 - F.pmod(F.col("doc_id"), F.lit(buckets)).cast("int")).otherwise(F.col("bucket"))
     repeated = (
         known.mapInArrow(candidates, _SENT)
-        .withColumn("bucket", spread)
         .groupBy("bucket")
         .applyInArrow(settled, _SENT)
+        .groupBy("bucket")
+        .applyInArrow(gathered, "doc_id long, version int, places binary")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("version", "windows")).alias("repeats"))
+        .agg(F.collect_list(F.struct("version", "places")).alias("repeats"))
     )
 
     new = ["n_words", "n_removed", "kept_text"]
@@ -178,7 +187,7 @@ def _cut(texts: pa.Array, repeats: pa.Array, window: int) -> Iterator[tuple[int,
         for k in range(len(words.bounds) - 1):
             low, high = words.bounds[k], words.bounds[k + 1]
             found = repeats[words.first + k].as_py() or ()
-            own = [np.frombuffer(r["windows"], np.int32) for r in found if r["version"] == versions[k]]
+            own = [np.frombuffer(r["places"], np.int32) for r in found if r["version"] == versions[k]]
             places = np.unique(np.concatenate(own)) if own else np.zeros(0, np.int32)
             change = np.zeros(high - low + 1, np.int64)
             change[places] += 1
