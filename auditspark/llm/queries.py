@@ -16,6 +16,7 @@ from auditspark.llm.pieces import encode_texts
 from auditspark.llm.quality import score_quality
 from auditspark.llm.storage import stored
 from auditspark.llm.substring_dedup import remove_repeats
+from auditspark.llm.toxicity import learn_toxicity, score_toxicity
 from auditspark.llm.vector_dedup import link_vectors
 
 
@@ -53,6 +54,17 @@ def byte_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from three quarters of the labels.
+
+    The others, by a checksum of doc_id, are held out to measure the scores.
+    """
+    documents, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    scored = score_toxicity(documents, learn_toxicity(documents, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document, compared with an edited copy and the next document."""
     return compare_edited(spark.read.parquet(f"{data_dir}/documents.parquet"))
