@@ -26,7 +26,7 @@ def page_text(html: Column) -> Column:
     text = F.regexp_replace(text, r"<[^>]*>", "")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.trim(F.regexp_replace(text, r"\s*\n\s*", "\n"))
+    return F.btrim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n"))
 
 
 def page_host(url: Column) -> Column:

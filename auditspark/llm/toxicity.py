@@ -153,25 +153,36 @@ def learn_model(toxic: list[str], ordinary: list[str], share: float) -> Toxicity
     """
     lowered = [[t.encode().lower() for t in texts] for texts in (toxic, ordinary)]
     halves = [(Windows(*train_dictionaries(*(t[1 - k :: 2] for t in lowered))), [pa.array(t[k::2], pa.string()) for t in (toxic, ordinary)]) for k in (0, 1)]
-    sizes = np.array([[len(toxic)], [len(ordinary)]]) + 1
-    held = np.full((2, _CELLS), 0.5)
+    sizes = np.array([[len(toxic)], [len(ordinary)]])
+    held = np.zeros((2, _CELLS))
     for windows, sides in halves:
         for side, texts in enumerate(sides):
             for words in words_of(texts, lower=True):
                 pairs = np.unique(words.text_of_word() * _CELLS + windows.cells_of(words))
                 held[side] += np.bincount(pairs % _CELLS, minlength=_CELLS)
-    held /= sizes
+    # What neither side has says nothing.
+    held = held / sizes + 0.5 / sizes.min()
     weights = np.log(held[0] / held[1])
-    steps = np.full((2, _STEPS), 0.05)
+    steps = np.zeros((2, _STEPS))
     for windows, sides in halves:
         for side, texts in enumerate(sides):
             for found in _steps(weights, windows, texts):
                 steps[side] += np.bincount(found, minlength=_STEPS)
-    steps /= sizes
-    odds = np.maximum.accumulate(steps[0] / steps[1]) * share / (1 - share)
+    odds = _rising(*(steps / sizes + 0.05 / sizes.min())) * share / (1 - share)
     return ToxicityModel(*train_dictionaries(*lowered), weights, odds / (1 + odds))
 
 
+def _rising(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Ratio at each step; steps that would make it fall are pooled with those before."""
+    pools: list[list[float]] = []
+    for a, b in zip(toxic.tolist(), ordinary.tolist(), strict=True):
+        pools.append([a, b, 1])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            last = pools.pop()
+            pools[-1] = [x + y for x, y in zip(pools[-1], last, strict=True)]
+    return np.repeat([a / b for a, b, _ in pools], [n for _, _, n in pools])
+
+
 def _steps(weights: np.ndarray, windows: Windows, texts: pa.Array) -> Iterator[np.ndarray]:
     """The step of each text's strongest word, slice by slice; 0 without words."""
     for words in words_of(texts, lower=True):
@@ -194,7 +205,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, toxic: int = SAMPLE_
     parts = [known.where(side).orderBy(order).limit(most) for side, most in (("toxic", toxic), ("NOT toxic", ordinary))]
     n, n_toxic = known.agg(F.count("*"), F.count(F.when(F.col("toxic"), 1))).first()
     chosen = F.broadcast(parts[0].union(parts[1]))  # at most ``toxic + ordinary`` ids
-    texts = documents.join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"))
+    texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(chosen, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides: dict[bool, list[str]] = {True: [], False: []}
