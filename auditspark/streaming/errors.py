@@ -1,13 +1,12 @@
 """Hourly counts of non-informational log entries per module, from a log stream.
 
-Entries are counted in hourly event-time windows of ``log_date``. Late
-entries arrive up to 60 days after newer ones, so the watermark trails the
-newest event by more than that and no late entry is dropped, while windows
-older than the watermark leave the state. Counts are written in update mode
-into idempotent batch partitions; the latest count of each window is its
-current value. A second query on the same stream writes each window once,
-in append mode, when the watermark passes its end: that output holds only
-final counts, written as they finalise.
+Entries are counted in hourly event-time windows of ``log_date``. Every
+micro-batch writes its own counts into its own partition, and a window's
+count is their sum on reading: entries count however late they arrive, and a
+replayed batch overwrites what it wrote before. A second query on the same
+stream writes each window once, in append mode, when the watermark passes its
+end. That output holds only finished windows; entries later than the
+watermark's delay are missing there, and nowhere else.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditspark.functions.text import upper_key
 from auditspark.sources.tables import TABLE_SCHEMAS
-from auditspark.streaming.sinks import batch_writer, latest_per_key, read_batches
+from auditspark.streaming.sinks import batch_writer, read_batches
 
 LATE_TOLERANCE = "61 days"
 WINDOW = "1 hour"
@@ -28,13 +27,13 @@ VALUES = ["errors", "warnings", "others"]
 COUNTS_SCHEMA = "module string, window_start timestamp_ntz, errors long, warnings long, others long"
 
 
-def hourly_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """The streaming hourly counts per module, with the late-entry watermark."""
+def log_entries(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of non-informational entries: module, event_time, level."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["build_log"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     level = upper_key("log_type")
-    entries = (
+    return (
         reader.parquet(source_dir)
         .where(F.col("log_date").isNotNull() & level.isNotNull() & (level != F.lit("INFO")))
         .select(
@@ -45,8 +44,11 @@ def hourly_counts(spark: SparkSession, source_dir: str, max_files_per_trigger: i
             .cast("timestamp").alias("event_time"),
             level.alias("level"),
         )
-        .withWatermark("event_time", LATE_TOLERANCE)
     )
+
+
+def hourly_counts(entries: DataFrame) -> DataFrame:
+    """Counts per module and hour of a batch or a stream of entries."""
     counts = entries.groupBy("module", F.window("event_time", WINDOW).alias("w")).agg(
         F.count_if(F.col("level") == "ERROR").alias("errors"),
         F.count_if(F.col("level") == "WARNING").alias("warnings"),
@@ -61,13 +63,13 @@ def start_error_counts(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream of current hourly counts (update mode)."""
+    """Start the stream that counts each micro-batch by module and hour."""
+    write = batch_writer(output_dir)
     return (
-        hourly_counts(spark, source_dir, max_files_per_trigger)
-        .writeStream.outputMode("update")
-        .foreachBatch(batch_writer(output_dir))
+        log_entries(spark, source_dir, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, batch_id: write(hourly_counts(batch), batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -79,11 +81,12 @@ def start_final_error_counts(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
+    late_tolerance: str = LATE_TOLERANCE,
 ) -> StreamingQuery:
     """Start the stream that appends each window's count once it is final."""
     return (
-        hourly_counts(spark, source_dir, max_files_per_trigger)
+        hourly_counts(log_entries(spark, source_dir, max_files_per_trigger).withWatermark("event_time", late_tolerance))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", output_dir)
@@ -100,4 +103,5 @@ def final_error_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def error_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current count of every (module, hour) window written so far."""
-    return latest_per_key(read_batches(spark, output_dir, COUNTS_SCHEMA), KEYS, VALUES)
+    parts = read_batches(spark, output_dir, COUNTS_SCHEMA)
+    return parts.groupBy(*KEYS).agg(*[F.sum(v).alias(v) for v in VALUES])

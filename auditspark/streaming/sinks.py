@@ -40,11 +40,3 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     if schema is not None:
         reader = reader.schema(schema + f", {BATCH} bigint")
     return reader.parquet(path)
-
-
-def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values written by the latest batch (update-mode sinks)."""
-    latest = rows.groupBy(*keys).agg(
-        F.max(F.struct(F.col(BATCH).alias("_b"), *[F.col(v) for v in values])).alias("_l")
-    )
-    return latest.select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])

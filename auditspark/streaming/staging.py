@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditspark.operators.broadcast import bounded_broadcast
-from auditspark.operators.staging import SOURCE_TABLE_PATTERN, STAGED_COLUMNS, drop_placeholders, source_rows
+from auditspark.operators.staging import SOURCE_TABLE_PATTERN, STAGED_COLUMNS, STAGED_SCHEMA, drop_placeholders, source_rows
 from auditspark.functions.text import qualified_name
 from auditspark.sources.tables import CONTROL_ACTIONS
 from auditspark.streaming.sinks import read_batches, write_batch
@@ -95,17 +95,10 @@ def start_staging(
     return writer.start()
 
 
-STAGED_SCHEMA = (
-    "schema string, tablename string, company string, ccs_id int, ccs_key string, ccs_ccm_code string, "
-    "ccs_ccm_name string, ccs_usr_login string, ccs_usr_name string, ccs_date timestamp_ntz, "
-    "ccs_status int, ccs_comment string, ccs_file string, database_name string"
-)
-
-
 def staged_rows(spark: SparkSession, staged_dir: str) -> DataFrame:
     """Everything the staging stream has appended so far."""
-    return read_batches(spark, staged_dir, STAGED_SCHEMA).select(*STAGED_COLUMNS)
+    return read_batches(spark, staged_dir, f"{STAGED_SCHEMA}, database_name string").select(*STAGED_COLUMNS)
 
 
 def quarantined_rows(spark: SparkSession, quarantine_dir: str) -> DataFrame:
-    return read_batches(spark, quarantine_dir, STAGED_SCHEMA + ", reason string")
+    return read_batches(spark, quarantine_dir, STAGED_SCHEMA + ", database_name string, reason string")
