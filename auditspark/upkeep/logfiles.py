@@ -7,9 +7,10 @@ the path of the file it came from, then hands the folders to the caller for
 removal, only after the archive write has committed.
 
 The archive is a Parquet dataset partitioned by ``bucket`` and written in
-append mode. Before appending, lines whose source file is already archived
-are removed with an anti-join, so a rerun (or a retry after a failure
-between the write and the removal) adds nothing and loses nothing.
+append mode. A run whose folders were removed is noted beside the archive.
+Files that come back at a removed path are new, and all their lines are
+added. Where a removal failed, a file's archived lines are taken off its
+present ones, so a retry adds only what the file gained since.
 
 Ages use file modification times from a metadata-only listing, read as
 UTC wall-clock times so that they compare with the zone-free ``as_of``
@@ -73,15 +74,26 @@ def _ntz_of(instant):
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
 
 
-def archived_sources(spark: SparkSession, archive_root: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The rows below ``path``, None if nothing was written there yet."""
     try:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root).select("source_path").distinct()
+        return spark.read.schema(schema).parquet(path)
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error) or "UNABLE_TO_INFER" in str(error):
             return None
         raise
 
 
+def _not_archived(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """``lines`` without as many equal lines of the same file as ``kept`` has."""
+    counted = kept.groupBy("source_path", "line").agg(F.count(F.lit(1)).alias("_kept"))
+    known = kept.select("source_path").distinct()
+    again = lines.join(known, "source_path", "left_semi").groupBy("folder", "source_path", "line").agg(F.count(F.lit(1)).alias("_now"))
+    more = again.join(counted, ["source_path", "line"], "left").withColumn("_new", F.col("_now") - F.coalesce("_kept", F.lit(0)))
+    added = more.where(F.col("_new") > 0).select("line", "source_path", "folder", F.explode(F.array_repeat(F.lit(1), F.col("_new").cast("int"))))
+    return lines.join(known, "source_path", "left_anti").unionByName(added.drop("col"))
+
+
 @dataclass
 class Compaction:
     report: DataFrame
@@ -106,12 +118,16 @@ def compact_logs(
     """
     cutoff = ts_literal(days_before(as_of, age_days))
     old = [r[0] for r in folder_ages(spark, log_root).where(F.col("modified") < cutoff).collect()]
-    run_id = uuid.uuid4().hex
+    run_id, removed_runs = uuid.uuid4().hex, f"{archive_root.rstrip('/')}-removed"
     if old:
         todo = log_lines(spark, old)
-        done = archived_sources(spark, archive_root)
-        if done is not None:
-            todo = todo.join(done, "source_path", "left_anti")
+        months = sorted({path.rstrip("/").rsplit("/", 1)[-1][:BUCKET_LENGTH] for path in old})
+        kept, removed = _stored(spark, archive_root, ARCHIVE_SCHEMA), _stored(spark, removed_runs, "run_id string")
+        if kept is not None:
+            kept = kept.where(F.col("bucket").isin(months))
+            if removed is not None:
+                kept = kept.join(removed, "run_id", "left_anti")
+            todo = _not_archived(todo, kept)
         (
             todo.select(
                 F.substring("folder", 1, BUCKET_LENGTH).alias("bucket"),
@@ -120,20 +136,25 @@ def compact_logs(
                 "line",
                 F.lit(run_id).alias("run_id"),
             )
+            .hint("rebalance", "bucket")
             .write.mode("append")
             .partitionBy("bucket")
             .option("compression", "zstd")
             .parquet(archive_root)
         )
     report = spark.createDataFrame([], REPORT_SCHEMA)
-    if archived_sources(spark, archive_root) is not None:
-        written = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root).where(F.col("run_id") == F.lit(run_id))
+    archive = _stored(spark, archive_root, ARCHIVE_SCHEMA)
+    if archive is not None:
+        written = archive.where(F.col("run_id") == F.lit(run_id))
         report = written.groupBy("bucket").agg(
             F.count_distinct("folder").alias("folders"), F.count(F.lit(1)).alias("lines")
         )
     retire = old
     if remove is not None and retire:
         remove(retire)
+        # Earlier runs whose removal had failed are settled by this one too.
+        settled = archive.where(F.col("folder").isin([p.rstrip("/").rsplit("/", 1)[-1] for p in retire])).select("run_id").distinct()
+        settled.coalesce(1).write.mode("append").parquet(removed_runs)
     return Compaction(report, retire)
 
 
