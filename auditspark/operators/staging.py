@@ -50,6 +50,12 @@ STAGED_COLUMNS = [
     "ccs_usr_login", "ccs_usr_name", "ccs_date", "ccs_status", "ccs_comment", "ccs_file",
 ]
 
+STAGED_SCHEMA = (
+    "schema string, tablename string, company string, ccs_id int, ccs_key string, ccs_ccm_code string, "
+    "ccs_ccm_name string, ccs_usr_login string, ccs_usr_name string, ccs_date timestamp_ntz, "
+    "ccs_status int, ccs_comment string, ccs_file string"
+)
+
 
 def source_rows(actions: DataFrame, pattern: str = SOURCE_TABLE_PATTERN) -> DataFrame:
     """Rows of the source tables whose name matches ``pattern`` (``ILIKE``)."""

@@ -6,9 +6,10 @@ means: a row replaces the stored row with the same ``(tablename, ccs_id)``,
 otherwise it is inserted; within a batch the latest ``ccs_date`` wins.
 
 Without a transactional table format, the store keeps every batch as its own
-partition (``batch=<yyyyMM>``) and resolves the merged table on read:
-per key, the row of the latest batch, then the latest date, wins. That
-order is exactly the result of applying the batches one after another.
+partition (``batch=<yyyyMM>/delivery=<label>``) and resolves the merged table
+on read: per key, the row of the latest month, then the latest delivery for
+that month, then the latest date, wins. That order is exactly the result of
+applying the batches one after another.
 
 - Writing a batch overwrites only its own partition (dynamic partition
   overwrite), so replaying a batch after a stop leaves the table unchanged.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from auditspark.operators.staging import (
     STAGED_COLUMNS,
+    STAGED_SCHEMA,
     SOURCE_TABLE_PATTERN,
     drop_placeholders,
     source_rows,
@@ -55,12 +57,18 @@ def monthly_batches(actions: DataFrame, companies: DataFrame, pattern: str = SOU
     return rows.where(F.col("ccs_id").isNotNull()).select(*STAGED_COLUMNS, batch_label().alias("batch"))
 
 
-def merge_batches(batches: DataFrame, store: str) -> None:
-    """Merge the batches present in ``batches`` into the store at ``store``."""
+def merge_batches(batches: DataFrame, store: str, delivery: str = "1") -> None:
+    """Merge the batches present in ``batches`` into the store at ``store``.
+
+    ``delivery`` tells several deliveries for one month apart; later ones need
+    greater labels. Merging a delivery again replaces only what it wrote.
+    """
     (
-        batches.write.mode("overwrite")
+        batches.withColumn("delivery", F.lit(delivery))
+        .hint("rebalance", "batch")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("batch", "delivery")
         .parquet(store)
     )
 
@@ -71,10 +79,11 @@ def merged(spark: SparkSession, store: str) -> DataFrame:
     Exact repeats resolve to one row; other full ties resolve to the
     greatest row, so the result is deterministic.
     """
-    rows = spark.read.option("basePath", store).parquet(store).withColumn("batch", F.col("batch").cast("string"))
+    rows = spark.read.schema(f"{STAGED_SCHEMA}, batch string, delivery string").parquet(store)
     value_columns = [c for c in STAGED_COLUMNS if c not in KEY]
     ranked = F.struct(
         batch_order().alias("_order"),
+        "delivery",
         F.col("ccs_date").alias("_date"),
         *[F.col(c) for c in value_columns],
     )
