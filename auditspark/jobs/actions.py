@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from auditspark.jobs.common import CASED_CTE, STAGED_ACTIONS_CTE, staging
@@ -11,6 +13,7 @@ from auditspark.operators.upsert import merge_batches, merged, monthly_batches
 from auditspark.plans import action_reports, fiscal_year
 from auditspark.session import run_dir
 from auditspark.sinks.csv import read_csv, write_csv
+from auditspark.sources.catalog import FISCAL_DATABASES
 from auditspark.sources.tables import CONTROL_ACTIONS, Tables, scan_table as _scan_table, table_path
 
 
@@ -56,12 +59,21 @@ def report_all_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_by_year(spark, report, "all-actions")
 
 
-def fiscal_year_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly batch into a fresh output folder; returns the staging audit."""
+def fiscal_year_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    archive: bool = False,
+    databases: Sequence[str] = FISCAL_DATABASES,
+) -> DataFrame:
+    """The yearly batch for the given fiscal databases; returns the staging audit.
+
+    Outputs go to ``output_root``, by default a fresh folder.
+    """
     t = Tables(spark, data_dir)
     return fiscal_year.fiscal_year_reports(
         spark, t.control_actions, t.companies, t.ccm_rules, t.action_statuses, t.report_config,
-        t.catalog_units, run_dir(spark, "fiscal-year"),
+        t.catalog_units, output_root or run_dir(spark, "fiscal-year"), archive, databases,
     )
 
 

@@ -8,8 +8,8 @@
 2. Write the all-actions, last-status and import-coverage reports as CSV
    partitioned by fiscal database, and the rejected source tables.
 
-Every output overwrites only the fiscal databases present in the run
-(dynamic partition overwrite), and with ``archive`` the previous outputs are
+Every output overwrites only the fiscal databases selected for the run; one
+without rows gets an empty output. With ``archive`` the previous outputs are
 first kept as dated snapshots. The function returns the staging audit: rows
 found and staged per source table.
 """
@@ -19,11 +19,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auditspark.operators.staging import STAGED_COLUMNS, Staging, stage_actions
+from auditspark.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA, Staging, stage_actions
 from auditspark.plans import action_reports, imports
 from auditspark.sinks.csv import write_csv
-from auditspark.sinks.versioned import write_versioned
+from auditspark.sinks.versioned import CURRENT, write_versioned
 from auditspark.sources.catalog import FISCAL_DATABASES
 
 BY_YEAR = ("database_name",)
@@ -33,11 +34,15 @@ def _by_year(df: DataFrame, path: str) -> int:
     return write_csv(df, path, partition_by=BY_YEAR)
 
 
-def write_staging(spark: SparkSession, staging: Staging, root: str) -> DataFrame:
+def _databases(df: DataFrame) -> set[str]:
+    return {row[0] for row in df.select(*BY_YEAR).distinct().collect()}
+
+
+def write_staging(spark: SparkSession, staging: Staging, root: str, databases: Sequence[str] = FISCAL_DATABASES) -> DataFrame:
     """Write one staging run below ``root``; return the staged history read back.
 
     ``staged/``: the accepted rows as Parquet partitioned by fiscal database
-    (a rerun replaces only the years it staged); ``rejections/``: one CSV row
+    (a rerun replaces the years in ``databases``); ``rejections/``: one CSV row
     per rejected source table with its violation counts; ``audit/``: rows
     found against rows staged per source table.
     """
@@ -48,9 +53,14 @@ def write_staging(spark: SparkSession, staging: Staging, root: str) -> DataFrame
         .partitionBy(*BY_YEAR)
         .parquet(staged_path)
     )
+    accepted = _databases(staging.audit.where("rows_staged > 0"))
+    for database in set(databases) - accepted:
+        nothing = spark.createDataFrame([], STAGED_SCHEMA)
+        nothing.write.mode("overwrite").parquet(f"{staged_path}/{BY_YEAR[0]}={database}")
     write_csv(staging.rejections, f"{root}/rejections", single_file=True)
     write_csv(staging.audit, f"{root}/audit", single_file=True)
-    return spark.read.parquet(staged_path).select(*STAGED_COLUMNS, *BY_YEAR)
+    history = spark.read.schema(f"{STAGED_SCHEMA}, {BY_YEAR[0]} string").parquet(staged_path)
+    return history.where(F.col(BY_YEAR[0]).isin([*databases, *accepted])).select(*STAGED_COLUMNS, *BY_YEAR)
 
 
 def fiscal_year_reports(
@@ -65,9 +75,9 @@ def fiscal_year_reports(
     archive: bool = False,
     databases: Sequence[str] = FISCAL_DATABASES,
 ) -> DataFrame:
-    """Run the yearly batch into ``output_root``; return the staging audit."""
-    staging = stage_actions(actions, companies)
-    staged = write_staging(spark, staging, output_root)
+    """Run the yearly batch for ``databases`` into ``output_root``; return the staging audit."""
+    staging = stage_actions(actions.where(F.col(BY_YEAR[0]).isin(list(databases))), companies)
+    staged = write_staging(spark, staging, f"{output_root}/staging", databases)
 
     outputs = {
         "all_actions": action_reports.report_all_actions(staged, rules, statuses, extra=BY_YEAR),
@@ -76,5 +86,7 @@ def fiscal_year_reports(
     }
     for name, df in outputs.items():
         write_versioned(df, f"{output_root}/{name}", archive, writer=_by_year)
+        for database in set(databases) - _databases(staged if name != "import_coverage" else df):
+            write_csv(df.limit(0).drop(*BY_YEAR), f"{output_root}/{name}/{CURRENT}/{BY_YEAR[0]}={database}", single_file=True)
     write_versioned(staging.rejections, f"{output_root}/rejections", archive)
     return staging.audit
