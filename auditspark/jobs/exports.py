@@ -71,10 +71,15 @@ def dump_database(
     tables: Sequence[str] = DATA_SET_TABLES,
     bundle: str = "control",
     archive: bool = False,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """Dump the listed tables into one gzip CSV bundle; return the manifest."""
+    """Dump the listed tables into one gzip CSV bundle; return the manifest.
+
+    The bundle lies in ``output_root``, by default in a fresh folder. With
+    ``archive``, the bundle found there is kept as a dated snapshot.
+    """
     t = Tables(spark, data_dir)
-    target = f"{run_dir(spark, 'dump')}/{bundle}"
+    target = f"{output_root or run_dir(spark, 'dump')}/{bundle}"
     written = dump_tables({name: t.get(name) for name in tables}, target, bundle, "dbo", archive)
     return spark.createDataFrame(
         [(w.table_name, w.rows_written, w.column_count) for w in written],

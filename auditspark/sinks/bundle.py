@@ -12,9 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from auditspark.sinks.csv import read_csv, same_rows, write_csv
-from auditspark.sinks.versioned import CURRENT, last_write_stamp
+from auditspark.sinks.csv import READ_OPTIONS, read_csv, same_rows, write_csv
+from auditspark.sinks.versioned import CURRENT, file_listing, snapshot_name
 
 COMPRESSION = "gzip"
 
@@ -58,20 +59,21 @@ def dump_tables(
 ) -> list[Written]:
     """Dump tables into the bundle ``target/current``.
 
-    With ``archive``, the previous bundle is first kept as
-    ``target/<stamp>`` (its last write time); otherwise each table's folder
-    is replaced.
+    With ``archive``, the previous bundle is first kept whole, whatever its
+    tables, as ``target/<stamp>`` (its last write time). Each table's folder
+    is then replaced; folders of tables that are no longer dumped stay.
     """
     current = f"{target}/{CURRENT}"
     folder = dump_folder(database, schema)
     if archive:
-        stamp = last_write_stamp(next(iter(tables.values())).sparkSession, current)
+        spark = next(iter(tables.values())).sparkSession
+        stamp = snapshot_name(spark, target)
         if stamp is not None:
-            previous = {
-                name: read_csv(df.sparkSession, f"{current}/{folder(name)}", df.schema)
-                for name, df in tables.items()
-            }
-            write_bundle(previous, f"{target}/{stamp}", folder)
+            held = file_listing(spark, current, "part-*").select(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1)).distinct().collect()
+            # Every field is read as the text it is, so any table copies exactly.
+            previous = {name: spark.read.options(**READ_OPTIONS).csv(f"{current}/{name}") for (name,) in held}
+            for name, df in previous.items():
+                write_csv(read_csv(spark, f"{current}/{name}", df.schema), f"{target}/{stamp}/{name}", compression=COMPRESSION)
     return write_bundle(tables, current, folder)
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Written for NULL; any other text, the empty string included, is data.
+# Written for NULL; any other text, the empty string included, is data. A text
+# of backslashes and an N is written with one more backslash.
 NULL_MARKER = "\\N"
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -41,6 +42,27 @@ WRITE_OPTIONS = {**_COMMON, "quoteAll": "true", "emptyValue": '""'}
 READ_OPTIONS = {**_COMMON, "multiLine": "true", "emptyValue": "", "mode": "FAILFAST"}
 
 
+def _texts(df: DataFrame, without: Sequence[str] = ()) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in without]
+
+
+def _marked(df: DataFrame, without: Sequence[str]) -> DataFrame:
+    """Tell texts that look like the NULL marker from it."""
+    def text(name: str):
+        c = F.col(f"`{name}`")
+        return F.when(c.startswith("\\") & c.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c)
+
+    return df.withColumns({name: text(name) for name in _texts(df, without)})
+
+
+def _unmarked(df: DataFrame) -> DataFrame:
+    def text(name: str):
+        c = F.col(f"`{name}`")
+        return F.when(c.startswith("\\") & c.rlike(r"\A\\{2,}N\z"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+
+    return df.withColumns({name: text(name) for name in _texts(df)})
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -59,7 +81,7 @@ def write_csv(
     rerun for one year leaves the other years in place.
     """
     observation = Observation()
-    out = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    out = _marked(df, partition_by).observe(observation, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
     writer = out.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep)
@@ -73,7 +95,7 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read an export written by :func:`write_csv` with the table's schema."""
-    return spark.read.options(**READ_OPTIONS).option("sep", sep).schema(schema).csv(path)
+    return _unmarked(spark.read.options(**READ_OPTIONS).option("sep", sep).schema(schema).csv(path))
 
 
 @dataclass

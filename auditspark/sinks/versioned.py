@@ -2,7 +2,8 @@
 
 An output lives in ``<base>/current``. Writing again with archiving on
 first copies the current output to ``<base>/<stamp>``, where the stamp is
-the current output's last write time as ``yyyyMMddHHmmss``, then replaces
+the current output's last write time as ``yyyyMMddHHmmss`` (with ``-2`` and
+so on if there is such a snapshot already), then replaces
 ``current``. With archiving off, ``current`` is simply replaced. The copy is
 a Spark job, so it runs on the executors and scales with the output; no
 file is renamed or deleted by hand.
@@ -46,6 +47,16 @@ def last_write_stamp(spark: SparkSession, path: str) -> str | None:
     return row[0] if row is not None else None
 
 
+def snapshot_name(spark: SparkSession, base: str, current: str = CURRENT) -> str | None:
+    """A free name for a snapshot of the current output, None if there is none."""
+    stamp = last_write_stamp(spark, f"{base}/{current}")
+    name, n = stamp, 1
+    while name is not None and last_write_stamp(spark, f"{base}/{name}") is not None:
+        n += 1
+        name = f"{stamp}-{n}"
+    return name
+
+
 def write_versioned(
     df: DataFrame,
     base: str,
@@ -56,7 +67,7 @@ def write_versioned(
     spark = df.sparkSession
     kept = None
     if archive:
-        kept = last_write_stamp(spark, f"{base}/{CURRENT}")
+        kept = snapshot_name(spark, base)
         if kept is not None:
             previous = read_csv(spark, f"{base}/{CURRENT}", df.schema)
             writer(previous, f"{base}/{kept}")
