@@ -19,11 +19,10 @@ DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unchanged and the join is planned as a shuffle join.
+    The check counts the rows; each task sends one number. Above the bound
+    the frame is returned unchanged and the join is planned as a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def persisted(df: DataFrame) -> DataFrame:

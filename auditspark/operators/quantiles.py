@@ -20,6 +20,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditspark.operators.broadcast import bounded_broadcast
+
 GROUP = "_g"
 DEFAULT_FANOUT = 65536
 DEFAULT_LEVELS = 2
@@ -59,7 +61,7 @@ def lower_quantile(
         F.floor((F.col("_v") - F.col("_lo")) / span * F.lit(float(cells))), F.lit(cells - 1)
     )).otherwise(F.lit(0)).cast("long")
     indexed = (
-        distinct.join(ranges, GROUP).withColumn("_f", fine).select(GROUP, "_v", "_c", "_f")
+        distinct.join(bounded_broadcast(ranges), GROUP).withColumn("_f", fine).select(GROUP, "_v", "_c", "_f")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     limits = ranges.select(GROUP, F.lit(0).cast("long").alias("_before"), (F.lit(q) * F.col("_n")).alias("_need"))
@@ -68,11 +70,11 @@ def lower_quantile(
         digit = F.floor(F.col("_f") / F.lit(fanout ** (levels - level))).cast("long")
         # One row per group; kept so later levels do not derive it again.
         target = _target_bucket(rows, digit, limits).persist(StorageLevel.MEMORY_AND_DISK)
-        rows = rows.join(target.select(GROUP, "_t"), GROUP).where(digit == F.col("_t")).drop("_t")
+        rows = rows.join(bounded_broadcast(target.select(GROUP, "_t")), GROUP).where(digit == F.col("_t")).drop("_t")
         limits = target.select(GROUP, "_before", "_need")
     running = Window.partitionBy(GROUP).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     hits = (
-        rows.join(limits, GROUP)
+        rows.join(bounded_broadcast(limits), GROUP)
         .withColumn("_run", F.col("_before") + F.sum("_c").over(running))
         .where(F.col("_run") >= F.col("_need"))
     )

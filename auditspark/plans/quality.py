@@ -27,6 +27,8 @@ def orphan_references(actions: DataFrame, companies: DataFrame, statuses: DataFr
     with a non-blank character that matches no user login on
     ``lower(rtrim(x))``. Each row emits one ``(kind, value)`` per problem;
     these are counted per value first (partial aggregation), then per kind.
+    Rows are counted per combination before any join, so a busy login is one
+    row there.
     """
     cpy = bounded_broadcast(companies.select(F.col("cpy_code").alias("schema_name")).distinct()
                             .withColumn("_cpy_ok", F.lit(True)))
@@ -35,7 +37,7 @@ def orphan_references(actions: DataFrame, companies: DataFrame, statuses: DataFr
     usr = bounded_broadcast(users.select(norm("usr_login").alias("_login")).distinct()
                             .withColumn("_usr_ok", F.lit(True)))
     checked = (
-        actions.select("schema_name", "ccs_status", norm("ccs_usr_login").alias("_login"))
+        actions.groupBy("schema_name", "ccs_status", norm("ccs_usr_login").alias("_login")).agg(F.count(F.lit(1)).alias("_n"))
         .join(cpy, "schema_name", "left")
         .join(sts, "ccs_status", "left")
         .join(usr, "_login", "left")
@@ -51,9 +53,9 @@ def orphan_references(actions: DataFrame, companies: DataFrame, statuses: DataFr
         lambda p: p.isNotNull(),
     )
     per_value = (
-        checked.select(F.explode(problems).alias("p"))
+        checked.select("_n", F.explode(problems).alias("p"))
         .groupBy(F.col("p.kind").alias("kind"), F.col("p.value").alias("value"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("_n").alias("rows"))
     )
     kinds = per_value.sparkSession.createDataFrame([(k,) for k in ORPHAN_KINDS], "kind string")
     totals = per_value.groupBy("kind").agg(

@@ -27,10 +27,10 @@ def write_partitioned(actions: DataFrame, root: str) -> None:
     """Store control actions partitioned by database, schema and table name.
 
     Rows are clustered by their partition first, so each task writes few
-    files per table; a rerun replaces only the tables present.
+    files per table, and a large table is split over several tasks; a rerun replaces only the tables present.
     """
     (
-        actions.repartition(*PARTITION_COLUMNS)
+        actions.hint("rebalance", *PARTITION_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
