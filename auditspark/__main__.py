@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder with one Parquet dataset per table")
     run.add_argument("--out", required=True, help="output folder")
+    run.add_argument("--root", default=None, help="folder for the files that the job itself keeps; default: a fresh one")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--master", default=None, help="Spark master; default: the one spark-submit sets")
     args = parser.parse_args(argv)
@@ -50,11 +51,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in jobs:
         parser.error(f"unknown report {args.job!r}; see 'list'")
 
+    settings = {}
+    if args.root:
+        if "output_root" not in inspect.signature(jobs[args.job]).parameters:
+            parser.error(f"{args.job} keeps no files of its own")
+        settings["output_root"] = args.root
+
     from auditspark.session import build_session
     from auditspark.sinks.csv import write_csv
 
     spark = build_session(args.master, f"auditspark-{args.job}")
-    result = jobs[args.job](spark, args.data)
+    result = jobs[args.job](spark, args.data, **settings)
     if args.format == "csv":
         write_csv(result, args.out)
     else:

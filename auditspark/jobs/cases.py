@@ -251,4 +251,4 @@ aged AS (
 )
 SELECT ct AS tablename, ck AS case_key, cc AS case_code, cn AS case_name, last_date, days_since_last,
        latest_status, last_reviewer
-FROM aged WHERE latest_status <> 5 AND days_since_last > 30"""
+FROM aged WHERE latest_status <> 5 AND last_date < TIMESTAMP '2024-06-01 00:00:00'"""

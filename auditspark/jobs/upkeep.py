@@ -6,6 +6,7 @@ source tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from auditspark.functions.timefmt import DEFAULT_AS_OF, months_before
@@ -27,11 +28,22 @@ def retention_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_snapshot(spark, root, "build_log").select(*TABLE_SCHEMAS["build_log"].fieldNames())
 
 
-def retention_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the five-table retention policy; one audit row per table."""
+def retention_policy(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Apply the five-table retention policy; one audit row per table.
+
+    A run goes on from the snapshots that earlier runs left in
+    ``output_root``. By default each run has a folder of its own.
+    """
     t = Tables(spark, data_dir)
-    root = run_dir(spark, "retention-policy")
-    return apply_policies(spark, t.get, lambda table: new_snapshot_path(root, table))
+    root = output_root or run_dir(spark, "retention-policy")
+
+    def read(table: str) -> DataFrame:
+        try:
+            return current_snapshot(spark, root, table)
+        except (AnalysisException, FileNotFoundError):  # no run has kept it yet
+            return t.get(table)
+
+    return apply_policies(spark, read, lambda table: new_snapshot_path(root, table))
 
 
 RETENTION_DELETE_SQL = """

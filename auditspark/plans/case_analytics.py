@@ -10,12 +10,12 @@ actions never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditspark.functions.hashing import case_fingerprint
 from auditspark.functions.text import norm, qualified_name
-from auditspark.functions.timefmt import DEFAULT_AS_OF, hours_between, micros_between, ts_literal
+from auditspark.functions.timefmt import DEFAULT_AS_OF, days_before, hours_between, micros_between, ts_literal
 from auditspark.operators.cases import (
     CASE,
     case_summary,
@@ -160,18 +160,10 @@ def yearly_case_counts(staged: DataFrame) -> DataFrame:
         .groupBy("schema", F.col(f"{CASE}.case_code").alias("case_code"), fiscal_year().alias("fiscal_year"))
         .agg(F.count_distinct(CASE).alias("cases"))
     )
-    prev = counts.select(
-        F.col("schema").alias("_p_schema"),
-        F.col("case_code").alias("_p_code"),
-        (F.col("fiscal_year") + 1).alias("_p_year"),
-        F.col("cases").alias("prev_cases"),
-    )
-    cond = (
-        (counts["schema"] == prev["_p_schema"])
-        & counts["case_code"].eqNullSafe(prev["_p_code"])
-        & (counts["fiscal_year"] == prev["_p_year"])
-    )
-    return counts.join(prev, cond, "left").select("schema", "case_code", "fiscal_year", "cases", "prev_cases")
+    years = Window.partitionBy("schema", "case_code").orderBy("fiscal_year")
+    before = F.lag(F.struct("fiscal_year", "cases")).over(years)
+    prev = F.when(before["fiscal_year"] == F.col("fiscal_year") - 1, before["cases"])
+    return counts.select("schema", "case_code", "fiscal_year", "cases", prev.alias("prev_cases"))
 
 
 def case_key_collisions(actions: DataFrame) -> DataFrame:
@@ -243,9 +235,10 @@ OLDEST_BAND = ">365"
 def open_case_aging(staged: DataFrame, companies: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Open cases (latest status not Closed) per schema, rule code and age band.
 
-    Age is whole days from the case's first action to ``as_of``.
+    Age is whole days from the case's first action to ``as_of``; later actions
+    are left out.
     """
-    summary = case_summary(with_case(staged), keys=("schema",))
+    summary = case_summary(with_case(staged.where(F.col("ccs_date") <= ts_literal(as_of))), keys=("schema",))
     open_cases = summary.where(F.col("latest_status") != F.lit(CLOSED_STATUS))
     age = F.floor(micros_between("first_date", ts_literal(as_of)) / F.lit(86_400_000_000))
     band = F.lit(OLDEST_BAND)
@@ -286,11 +279,12 @@ def overdue_open_cases(staged: DataFrame, as_of=DEFAULT_AS_OF, sla_days: int = D
     reviewer (the greatest normalised login among the actions at the last
     date, NULL if none has one). The reviewer comes from the latest actions
     only, found by the (case, date) semi-join, so a hot case never gathers.
+    Actions after ``as_of`` are left out.
     """
-    cased = with_case(staged)
+    cased = with_case(staged.where(F.col("ccs_date") <= ts_literal(as_of)))
     summary = case_summary(cased)
     days = F.floor(micros_between("last_date", ts_literal(as_of)) / F.lit(86_400_000_000))
-    late = summary.where((F.col("latest_status") != F.lit(CLOSED_STATUS)) & (days > F.lit(sla_days)))
+    late = summary.where((F.col("latest_status") != F.lit(CLOSED_STATUS)) & (F.col("last_date") < ts_literal(days_before(as_of, sla_days))))
     reviewers = latest_per_case(cased).groupBy(CASE).agg(F.max(norm("ccs_usr_login")).alias("last_reviewer"))
     return late.join(reviewers, CASE, "left").select(
         *[F.col(f"{CASE}.{c}").alias(o) for c, o in

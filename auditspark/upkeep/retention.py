@@ -135,6 +135,7 @@ def apply_policies(
                 raise KeyError(f"{p.table} has no column {p.column}")
             r = write_retained(df, p.column, cutoff, snapshot_path(p.table))
             rows.append((p.table, p.column, p.months, cutoff, r.rows_before, r.rows_deleted, "ok"))
-        except Exception:  # reported as a failed policy; the next policy still runs
+        except Exception as error:  # reported as a failed policy; the next policy still runs
+            LOG.warning("retention of %s failed: %s", p.table, error)
             rows.append((p.table, p.column, p.months, cutoff, None, None, "failed"))
     return spark.createDataFrame(rows, POLICY_SCHEMA)
