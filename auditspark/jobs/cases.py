@@ -100,6 +100,11 @@ def overdue_open_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.overdue_open_cases(staging(spark, data_dir).staged)
 
 
+def overdue_by_rule_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open cases whose last action is older than their rule code's service level, with their last reviewer."""
+    return ca.overdue_by_rule_sla(staging(spark, data_dir).staged, Tables(spark, data_dir).rule_service_levels)
+
+
 _CASE = "ct, ck, cc, cn"
 
 # Staged actions with the last date of their case, ``last_d``.
@@ -252,3 +257,19 @@ aged AS (
 SELECT ct AS tablename, ck AS case_key, cc AS case_code, cn AS case_name, last_date, days_since_last,
        latest_status, last_reviewer
 FROM aged WHERE latest_status <> 5 AND last_date < TIMESTAMP '2024-06-01 00:00:00'"""
+
+OVERDUE_BY_RULE_SLA_SQL = f"""WITH {_LAST_CTE},
+per_case AS (
+  SELECT ct, ck, cc, cn, max(ccs_date) AS last_date,
+         max(ccs_status) FILTER (WHERE ccs_date = last_d) AS latest_status,
+         max(lower(rtrim(ccs_usr_login))) FILTER (WHERE ccs_date = last_d) AS last_reviewer
+  FROM lc GROUP BY {_CASE}
+),
+levels AS (
+  SELECT lower(rtrim(rsl_code)) AS code, min(rsl_days) AS sla_days FROM rule_service_levels GROUP BY ALL
+)
+SELECT ct AS tablename, ck AS case_key, cc AS case_code, cn AS case_name, sla_days, last_date,
+       CAST(floor(date_diff('microsecond', last_date, TIMESTAMP '2024-07-01 00:00:00') / 86400000000.0) AS INTEGER) AS days_since,
+       latest_status, last_reviewer
+FROM per_case JOIN levels ON cc = code
+WHERE latest_status <> 5 AND last_date < TIMESTAMP '2024-07-01 00:00:00' - to_days(sla_days)"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from auditspark.functions.hashing import case_fingerprint
 from auditspark.functions.text import norm, qualified_name
 from auditspark.functions.timefmt import DEFAULT_AS_OF, days_before, hours_between, micros_between, ts_literal
+from auditspark.operators.broadcast import bounded_broadcast
 from auditspark.operators.cases import (
     CASE,
     case_summary,
@@ -272,6 +273,35 @@ def reviewer_concentration(staged: DataFrame) -> DataFrame:
 DEFAULT_SLA_DAYS = 30
 
 
+def _with_last_reviewer(cases: DataFrame, cased: DataFrame) -> DataFrame:
+    """Add the greatest normalised login among the actions at each case's last date."""
+    reviewers = latest_per_case(cased).groupBy(CASE).agg(F.max(norm("ccs_usr_login")).alias("last_reviewer"))
+    return cases.join(reviewers, CASE, "left")
+
+
+def overdue_by_rule_sla(staged: DataFrame, levels: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open cases whose last action is older than the service level of their rule code.
+
+    ``levels`` has rsl_code and rsl_days; the smallest of several levels of a
+    code holds. Cases without a code or a level are left out, and so are
+    actions after ``as_of``.
+    """
+    cased = with_case(staged.where(F.col("ccs_date") <= ts_literal(as_of)))
+    limits = levels.groupBy(norm("rsl_code").alias("_code")).agg(F.min("rsl_days").alias("sla_days")).where("sla_days IS NOT NULL")
+    age, day = micros_between("last_date", ts_literal(as_of)), 86_400_000_000
+    summary = case_summary(cased).where(F.col("latest_status") != F.lit(CLOSED_STATUS))
+    late = summary.join(bounded_broadcast(limits), F.col(f"{CASE}.case_code") == F.col("_code")).where(age > F.col("sla_days") * F.lit(day))
+    return _with_last_reviewer(late, cased).select(
+        *[F.col(f"{CASE}.{c}").alias(o) for c, o in
+          (("case_table", "tablename"), ("case_key", "case_key"), ("case_code", "case_code"), ("case_name", "case_name"))],
+        "sla_days",
+        "last_date",
+        F.floor(age / F.lit(day)).cast("int").alias("days_since"),
+        F.col("latest_status").cast("int").alias("latest_status"),
+        "last_reviewer",
+    )
+
+
 def overdue_open_cases(staged: DataFrame, as_of=DEFAULT_AS_OF, sla_days: int = DEFAULT_SLA_DAYS) -> DataFrame:
     """Open cases whose last action is more than ``sla_days`` days before ``as_of``.
 
@@ -285,8 +315,7 @@ def overdue_open_cases(staged: DataFrame, as_of=DEFAULT_AS_OF, sla_days: int = D
     summary = case_summary(cased)
     days = F.floor(micros_between("last_date", ts_literal(as_of)) / F.lit(86_400_000_000))
     late = summary.where((F.col("latest_status") != F.lit(CLOSED_STATUS)) & (F.col("last_date") < ts_literal(days_before(as_of, sla_days))))
-    reviewers = latest_per_case(cased).groupBy(CASE).agg(F.max(norm("ccs_usr_login")).alias("last_reviewer"))
-    return late.join(reviewers, CASE, "left").select(
+    return _with_last_reviewer(late, cased).select(
         *[F.col(f"{CASE}.{c}").alias(o) for c, o in
           (("case_table", "tablename"), ("case_key", "case_key"), ("case_code", "case_code"), ("case_name", "case_name"))],
         "last_date",

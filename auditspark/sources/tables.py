@@ -69,10 +69,11 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("htr_date_end", TS), ("htr_date_import", TS), ("htr_time_import", S),
         ("htr_idsyst_target", S), ("htr_mandant_target", S),
     ),
+    "rule_service_levels": _schema(("rsl_code", S), ("rsl_days", I)),
 }
 
 # The twelve tables of a control-monitoring data set, in dump order.
-DATA_SET_TABLES = tuple(TABLE_SCHEMAS)
+DATA_SET_TABLES = tuple(name for name in TABLE_SCHEMAS if name != "rule_service_levels")
 
 # Users' password hashes: never selected by any report.
 SECRET_COLUMNS = {"app_users": ("usr_pwd",)}

@@ -22,6 +22,7 @@ EXACT = [
     ("open_case_aging", cases.OPEN_CASE_AGING_SQL),
     ("reviewer_concentration", cases.REVIEWER_CONCENTRATION_SQL),
     ("overdue_open_cases", cases.OVERDUE_OPEN_CASES_SQL),
+    ("overdue_by_rule_sla", cases.OVERDUE_BY_RULE_SLA_SQL),
 ]
 
 
