@@ -22,11 +22,11 @@ _ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'
 def page_text(html: Column) -> Column:
     """The visible text of a page, one block element a line."""
     text = F.regexp_replace(html, r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->", "")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCKS})\b[^>]*>", "\n")
-    text = F.regexp_replace(text, r"<[^>]*>", "")
+    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCKS})\b[^>]*+>", "\n")
+    text = F.regexp_replace(text, r"<[^>]*+>", "")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.btrim(F.regexp_replace(text, r"\s*\n\s*", "\n"), F.lit(" \n"))
+    return F.btrim(F.regexp_replace(text, r"[ \t\x0B\f\r]*+\n\s*+", "\n"), F.lit(" \n"))
 
 
 def page_host(url: Column) -> Column:
