@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from auditspark.llm.storage import stored
 
 MAX_SHARE = 0.1
-MIN_PAGES = 50
+MIN_HELD = 3
 MAX_BROADCAST_LINES = 1_000_000
 
 _BLOCKS = "p|div|li|br|h[1-6]|tr|td|th|ul|ol|nav|article|section|header|footer|aside|main|table|title|blockquote|pre|form|option"
@@ -34,11 +34,11 @@ def page_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
 
 
-def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE, min_held: int = MIN_HELD) -> DataFrame:
     """Return ``pages`` with boilerplate lines cut from ``text``, and ``lines_removed``.
 
-    A line goes if more than ``max_share`` of the site's pages hold it, once
-    the site has ``min_pages``. Lines are compared by hash without outer
+    A line goes if more than ``max_share`` of the site's pages hold it, and at
+    least ``min_held`` of them, whatever the site's size. Lines are compared by hash without outer
     blanks; blank lines stay. Pages without a site form a site of their own,
     null texts stay null and have no lines. A column ``lines_removed`` of the
     input is replaced; other columns pass through.
@@ -46,9 +46,9 @@ def drop_boilerplate(pages: DataFrame, site: str = "source", text: str = "text",
     hashed = F.transform(F.split(text, "\n"), lambda line: F.xxhash64(F.trim(line)))
     key = F.coalesce(F.col(site).cast("string"), F.lit(""))
     lines = pages.select(key.alias("site"), F.explode(F.array_except(F.array_distinct(hashed), F.array(F.xxhash64(F.lit(""))))).alias("line"))
-    totals = pages.groupBy(key.alias("site")).agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    totals = pages.groupBy(key.alias("site")).agg(F.count("*").alias("pages"))
     # Rare lines leave before the join, so a large site sends few rows there.
-    frequent = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") > max_share * min_pages)
+    frequent = lines.groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= min_held)
     common = frequent.join(totals, "site").where(F.col("held") > max_share * F.col("pages"))
     known = stored(common.groupBy("site").agg(F.collect_list("line").alias("common")), "boilerplate")
     size = known.agg(F.sum(F.size("common") + 1)).first()[0] or 0
