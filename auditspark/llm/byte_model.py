@@ -1,48 +1,64 @@
 """Score texts with a context tree over the bytes before each byte.
 
 A byte is eight binary decisions. Each has a tree of contexts: no byte, the
-last byte, the last two, and so on. Every node estimates its decision by the
-Krichevsky-Trofimov rule, and context-tree weighting mixes the estimates of
-all depths by how well each would have coded the corpus. Older bytes are kept
-more coarsely, which bounds the tree at 2**18 contexts for any corpus.
+last byte, the last two, and so on up to ``DEPTH`` whole bytes. Every node
+estimates its decision by the Krichevsky-Trofimov rule, and context-tree
+weighting mixes the estimates of all depths by how well each would have coded
+the corpus.
+
+The tree grows with the corpus, so no task holds all of it. Texts are taken in
+chunks. Each chunk sends its distinct contexts, with the byte that follows, to
+buckets by the last two bytes. A bucket adds up the counts, weighs its part of
+the tree and answers every chunk with the log probabilities of its contexts.
+Only the nodes of up to two bytes, at most 2**16 contexts, meet on the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditspark.llm.storage import stored
 from auditspark.llm.words import _LOWER, mix, text_column, words_of
 
-BITS = (6, 5, 4, 3)  # bits kept of the last byte, the one before it, and so on
+DEPTH = 5  # a context and the byte after it take 48 bits, which leaves 16 for a text's place
+TOP = 2  # bytes of context that choose the bucket
 END = 0xFF  # never part of UTF-8; follows and precedes every text
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 FREQUENT_WORDS = 1_000_000  # words whose counts every task holds; others are joined
 FLUSH = 1 << 22
+CHUNK_BYTES = 1 << 23
+CHUNK_TEXTS = 1 << 16
+BUCKET_BYTES = 1 << 26  # bytes of text for each bucket of contexts
 
-_DEPTH = len(BITS)
-_KEPT = [(np.arange(256) if b == 6 else mix(np.arange(256, dtype=np.uint64) + np.uint64(b)).astype(np.int64)) & ((1 << b) - 1) for b in BITS]
-# 64 classes keep lower-case letters, digits and blanks apart.
-_KEPT[0] = np.where(np.arange(256) >= 128, np.arange(256) % 24 + 40, np.where(np.arange(256) >= 96, np.arange(256) % 32, 32 + np.arange(256) % 8))
+_PLACE = np.uint64(16)
+_HALF = math.log(0.5)
+_CHUNKS = "chunk long, bucket int, contexts binary, texts binary"
 
 
 def contexts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The context before each byte; texts begin at ``starts`` and end with ``END``."""
-    found = np.zeros(len(data), np.int32)
-    for back, bits in enumerate(BITS, 1):
-        before = np.full(len(data), _KEPT[back - 1][END], np.int32)
-        before[back:] = _KEPT[back - 1].astype(np.int32)[data[:-back]]
+    """The bytes before each byte, the last one highest, and the byte itself lowest.
+
+    Texts begin at ``starts`` and end with ``END``.
+    """
+    found = np.zeros(len(data), np.uint64)
+    for back in range(1, DEPTH + 1):
+        before = np.full(len(data), END, np.uint8)
+        before[back:] = data[:-back]
         for k in range(back):  # bytes of the text before don't count
             at = starts + k
-            before[at[at < len(data)]] = _KEPT[back - 1][END]
-        found = (found << bits) | before
-    return found
+            before[at[at < len(data)]] = END
+        found = (found << np.uint64(8)) | before
+    return (found << np.uint64(8)) | data
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -67,127 +83,273 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(steps)
 
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of bit 0 and bit 1 at each of the 255 decisions, from counts by byte."""
-    heap = np.zeros((len(counts), 512))
-    heap[:, 256:] = counts
-    for low in (128, 64, 32, 16, 8, 4, 2, 1):
-        heap[:, low : 2 * low] = heap[:, 2 * low : 4 * low : 2] + heap[:, 2 * low + 1 : 4 * low : 2]
-    return heap[:, 2::2], heap[:, 3::2]
+@dataclass
+class Level:
+    """Nodes of one depth: their counts, the weight of their own estimate, and the node above each node below."""
+
+    up: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    share: np.ndarray
+
 
+def _past(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log probability that the estimator gives the decisions it has seen."""
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
 
-def _estimates(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each node and decision: log probability of its past, chance of bit 1, times seen."""
-    zeros, ones = decisions(counts)
-    seen = zeros + ones
-    past = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(seen + 1) - math.log(math.pi)
-    return past, (ones + 0.5) / (seen + 1), seen
 
+def _judged(zeros: np.ndarray, ones: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """The chance of bit 1; what was never seen is judged as ``above``."""
+    return np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), above)
 
-def weigh_subtree(counts: np.ndarray, above: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """Weigh the tree below one last byte.
 
-    ``counts`` are by deepest context and byte, ``above`` is the chance of bit
-    1 without context. Returns the log probability that the subtree gives its
-    past, and for each depth which nodes were seen and their mixed chances.
+def decisions(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of sorted contexts with their next byte: ids, counts of bit 0 and 1, and each key's eight nodes.
+
+    An id is a context followed by the decision: a one and the bits before it.
     """
-    levels = [counts]
-    for bits in BITS[:0:-1]:
-        levels.insert(0, levels[0].reshape(-1, 1 << bits, 256).sum(axis=1))
-    estimates = [_estimates(level) for level in levels]
-    weighted = estimates[-1][0]
-    shares = [np.ones_like(weighted)]
-    for (past, _, _), bits in zip(estimates[-2::-1], BITS[:0:-1], strict=True):
-        below = weighted.reshape(-1, 1 << bits, 255).sum(axis=1)
-        weighted = math.log(0.5) + np.logaddexp(past, below)
-        shares.insert(0, np.exp(math.log(0.5) + past - weighted))
-    chances, mixed, rest, last = [], np.zeros((1, 255)), np.ones((1, 255)), above[None]
-    for depth, ((_, chance, seen), share) in enumerate(zip(estimates, shares, strict=True)):
-        if depth:
-            mixed, rest, last = (np.repeat(x, 1 << BITS[depth], axis=0) for x in (mixed, rest, last))
-        last = np.where(seen > 0, chance, last)  # what was never seen here is judged as above
-        chances.append(mixed + rest * last)
-        mixed, rest = mixed + rest * share * last, rest * (1 - share)
-    return weighted[0], [level.sum(axis=1) > 0 for level in levels], chances
-
-
-def _log_bytes(chances: np.ndarray) -> np.ndarray:
-    """log10 probability of every byte from the chances of its eight decisions."""
-    logs = np.zeros((len(chances), 256), np.float32)
-    byte = np.arange(256)
+    ids, zeros, ones, at, n = [], [], [], np.empty((8, len(keys)), np.int64), 0
+    for bit in range(8):
+        byte = keys & np.uint64(255)
+        node = (keys >> np.uint64(8) << np.uint64(8)) | ((byte | np.uint64(256)) >> np.uint64(8 - bit))
+        new = np.ones(len(keys), bool)
+        new[1:] = node[1:] != node[:-1]
+        at[bit] = np.cumsum(new) - 1
+        one = (byte >> np.uint64(7 - bit)) & np.uint64(1)
+        ids.append(node[new])
+        ones.append(np.bincount(at[bit], counts * one, len(ids[-1])))
+        zeros.append(np.bincount(at[bit], counts, len(ids[-1])) - ones[-1])
+        at[bit] += n
+        n += len(ids[-1])
+    return np.concatenate(ids), np.concatenate(zeros), np.concatenate(ones), at
+
+
+def climb(ids: np.ndarray, zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray, list[Level]]:
+    """Weigh ``steps`` levels above the nodes ``ids``: the highest ids, their log probabilities, all levels."""
+    levels = []
+    for _ in range(steps):
+        ids, up = np.unique((ids >> np.uint64(16) << np.uint64(8)) | (ids & np.uint64(255)), return_inverse=True)
+        zeros, ones, below = (np.bincount(up, x, len(ids)) for x in (zeros, ones, weighted))
+        past = _past(zeros, ones)
+        weighted = _HALF + np.logaddexp(past, below)
+        levels.append(Level(up, zeros, ones, np.exp(_HALF + past - weighted)))
+    return ids, weighted, levels
+
+
+def descend(levels: list[Level], mixed: np.ndarray, rest: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mix the estimates from the highest level down: mixed so far, weight left, last estimate."""
+    for level in reversed(levels):
+        last = _judged(level.zeros, level.ones, last)
+        mixed, rest = mixed + rest * level.share * last, rest * (1 - level.share)
+        mixed, rest, last = mixed[level.up], rest[level.up], last[level.up]
+    return mixed, rest, last
+
+
+def _log_bytes(keys: np.ndarray, counts: np.ndarray, tops: tuple[np.ndarray, ...]) -> np.ndarray:
+    """log10 probability of the byte of each key after its context; ``tops`` is what the nodes above give."""
+    ids, zeros, ones, at = decisions(keys, counts)
+    highest, _, levels = climb(ids, zeros, ones, _past(zeros, ones), DEPTH - TOP)
+    known = np.searchsorted(tops[0], highest)
+    mixed, rest, last = descend(levels, *(x[known] for x in tops[1:]))
+    chance = mixed + rest * _judged(zeros, ones, last)
+    logs = np.zeros(len(keys))
     for bit in range(8):
-        node, one = (256 + byte >> 8 - bit) - 1, (byte >> 7 - bit & 1).astype(bool)
-        logs += np.log10(np.where(one, chances[:, node], 1 - chances[:, node]))
-    return logs.astype(np.float16)
+        one = (keys >> np.uint64(7 - bit)) & np.uint64(1) > 0
+        logs += np.log10(np.where(one, chance[at[bit]], 1 - chance[at[bit]]))
+    return logs.astype(np.float32)
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Differences of sorted keys, and counts, byte by byte, which compresses well."""
+    both = np.concatenate([np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint64)])
+    return zstandard.compress(np.ascontiguousarray(both.view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    both = np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(both[: len(both) // 2], dtype=np.uint64), both[len(both) // 2 :]
+
+
+def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
+def _sorted_contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct contexts of a chunk, where each begins among all, and the text of each occurrence."""
+    parts = []
+    for first, data, starts in _texts(texts):
+        place = np.repeat(np.arange(first, first + len(starts), dtype=np.uint64), np.diff([*starts, len(data)]))
+        parts.append((contexts(data, starts) << _PLACE) | place)
+    found = np.concatenate(parts)
+    found.sort()
+    places = (found & np.uint64(CHUNK_TEXTS - 1)).astype(np.int64)
+    found >>= _PLACE
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    return found[first], first, places
+
+
+def _buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (mix(keys >> np.uint64(8 * (DEPTH - TOP + 1))) % np.uint64(buckets)).astype(np.int64)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join and cut batches so that each has about ``CHUNK_BYTES`` of text."""
+    held, size, n = [], 0, 0
+    for batch in batches:
+        low = 0
+        for k, length in enumerate(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_pylist()):
+            size, n = size + length + 1, n + 1
+            if size >= CHUNK_BYTES or n == CHUNK_TEXTS:
+                yield pa.concat_batches([*held, batch.slice(low, k + 1 - low)])
+                held, size, n, low = [], 0, 0, k + 1
+        if low < batch.num_rows:
+            held.append(batch.slice(low))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _split(texts: DataFrame, buckets: int) -> DataFrame:
+    """For each chunk a row with its texts, and for each bucket one with its contexts and their counts.
+
+    Held-out texts send their contexts too, but count as nothing.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in _chunks(batches):
+            keys, first, places = _sorted_contexts(batch.column(1))
+            learnt = ~batch.column(2).to_numpy(zero_copy_only=False)
+            counts = np.add.reduceat(learnt[places].astype(np.int64), first)
+            of = _buckets_of(keys, buckets)
+            order = np.argsort(of, kind="stable")
+            edges = np.searchsorted(of[order], np.arange(buckets + 1))
+            full = np.flatnonzero(np.diff(edges)).tolist()
+            sent = [_packed(keys[at], counts[at]) for at in (order[edges[b] : edges[b + 1]] for b in full)]
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                writer.write_batch(batch)
+            columns = [[chunk] * (len(full) + 1), [-1, *full], [None, *sent], [sink.getvalue().to_pybytes(), *[None] * len(full)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.binary(), pa.binary()), strict=True)], ["chunk", "bucket", "contexts", "texts"])
+            chunk += 1
+
+    return stored(texts.mapInArrow(split, _CHUNKS), "text-chunks")
+
+
+def _count(sent: DataFrame, tasks: int) -> DataFrame:
+    """Add up the contexts of each bucket; ``top`` has its nodes of ``TOP`` bytes."""
+
+    def complete(bucket: int, held: list) -> pa.RecordBatch:
+        keys, counts = _added(held)
+        ids, zeros, ones, _ = decisions(keys, counts)
+        highest, weighted, levels = climb(ids, zeros, ones, _past(zeros, ones), DEPTH - TOP)
+        top = b"".join(x.tobytes() for x in (highest, levels[-1].zeros, levels[-1].ones, weighted))
+        return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), pa.array([_packed(keys, counts)], pa.binary()), pa.array([top], pa.binary())], ["bucket", "contexts", "top"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, n = None, [], 0
+        for batch in batches:
+            for bucket, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                if bucket != current and held:
+                    yield complete(current, held)
+                    held, n = [], 0
+                current = bucket
+                held.append(_unpacked(data.as_buffer()))
+                n += len(held[-1][0])
+                if n >= FLUSH:
+                    held, n = [_added(held)], 0
+        if held:
+            yield complete(current, held)
+
+    rows = sent.select("bucket", "contexts").repartition(tasks, "bucket").sortWithinPartitions("bucket")
+    return stored(rows.mapInArrow(count, "bucket int, contexts binary, top binary"), "context-tree")
+
+
+def _tops(counted: DataFrame) -> tuple[np.ndarray, ...]:
+    """Weigh the nodes above ``TOP`` bytes: ids of ``TOP`` bytes, and what they get from above."""
+    parts = [np.frombuffer(r["top"], np.uint64).reshape(4, -1) for r in counted.select("top").toLocalIterator()]
+    tops = np.concatenate([np.zeros((4, 0), np.uint64), *parts], axis=1)
+    tops = tops[:, np.argsort(tops[0])]
+    ids, (zeros, ones, weighted) = tops[0], (np.ascontiguousarray(x).view(np.float64) for x in tops[1:])
+    highest, _, levels = climb(ids, zeros, ones, weighted, TOP)
+    start = np.ones(len(highest))
+    return ids, *descend(levels, 0 * start, start, start / 2)
+
+
+def _answers(sent: DataFrame, counted: DataFrame, tasks: int) -> DataFrame:
+    """Join the contexts of all chunks to the tree: log probabilities in the order of the contexts."""
+    tops = sent.sparkSession.sparkContext.broadcast(_tops(counted))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, logs = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+        for batch in batches:
+            chunks, buckets, found = [], [], []
+            for chunk, bucket, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+                keys, counts = _unpacked(data.as_buffer())
+                if chunk < 0:  # the bucket's part of the tree comes first
+                    known, logs = keys, _log_bytes(keys, counts, tops.value)
+                    continue
+                chunks.append(chunk)
+                buckets.append(bucket)
+                found.append(logs[np.searchsorted(known, keys)].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(chunks, pa.int64()), pa.array(buckets, pa.int32()), pa.array(found, pa.binary())], ["chunk", "bucket", "data"])
+
+    rows = counted.select(F.lit(-1).cast("long").alias("chunk"), "bucket", "contexts").union(sent.select("chunk", "bucket", "contexts"))
+    return rows.repartition(tasks, "bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(answer, "chunk long, bucket int, data binary")
+
+
+def _scored(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """The texts of each chunk with their log10 probabilities and sizes in bytes."""
+
+    def complete(data: bytes, answers: dict[int, np.ndarray]) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        batch = pa.ipc.open_stream(data).read_next_batch()
+        keys, first, places = _sorted_contexts(batch.column(1))
+        of, logs = _buckets_of(keys, buckets), np.empty(len(keys))
+        logs[np.argsort(of, kind="stable")] = np.concatenate([answers[b] for b in sorted(answers)])
+        each = np.repeat(logs, np.diff([*first, len(places)]))
+        return batch, np.bincount(places, each, batch.num_rows), np.bincount(places, minlength=batch.num_rows)
+
+    texts, answers = None, {}
+    for batch in batches:
+        for bucket, data in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
+            if bucket < 0:
+                if texts is not None:
+                    yield complete(texts, answers)
+                texts, answers = data.as_py(), {}
+            else:
+                answers[bucket] = np.frombuffer(data.as_py(), np.float32)
+    if texts is not None:
+        yield complete(texts, answers)
 
 
 def _is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 1
 
 
-def _gather(texts: DataFrame) -> DataFrame:
-    """Count words (kind 0) and bytes by context (kind 1) of a corpus."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """How often each word of a corpus occurs."""
 
-    def counted(kind: int, held: list[np.ndarray]) -> pa.RecordBatch:
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(counts)], ["kind", "key", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list, list] = ([], [])
+        held, n = [], 0
         for batch in batches:
-            held[0].append(np.full(batch.num_rows, END_WORD))
+            held.append(np.full(batch.num_rows, END_WORD))
             for words in words_of(batch.column(0), lower=True):
-                held[0].append(words.hashes)
-            for _, data, starts in _texts(batch.column(0)):
-                held[1].append((contexts(data, starts).astype(np.uint64) << np.uint64(8)) | data)
-                for kind in (0, 1):
-                    if sum(map(len, held[kind])) >= FLUSH:
-                        yield counted(kind, held[kind])
-                        held[kind].clear()
-        for kind in (0, 1):
-            if held[kind]:
-                yield counted(kind, held[kind])
-
-    return texts.mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-def _byte_table(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each context, and log10 probabilities of the next byte by row."""
-    below = sum(BITS[1:])
-    root = np.zeros((1, 256))
-    for row in counts.groupBy((F.col("key") % 256).alias("byte")).agg(F.sum("n").alias("n")).collect():
-        root[0, row["byte"]] = row["n"]
-    past, above, _ = _estimates(root)
-
-    def weigh(key: tuple, table: pa.Table) -> pa.Table:
-        own = np.zeros((1 << below, 256))
-        keys = table.column("key").to_numpy()
-        own[(keys >> 8) & ((1 << below) - 1), keys & 255] = table.column("n").to_numpy()
-        weighted, seen, chances = weigh_subtree(own, above[0])
-        rows = [(key[0].as_py(), -1, 0, weighted.tobytes())]
-        rows += [(key[0].as_py(), depth, int(k), chances[depth][k].astype(np.float32).tobytes()) for depth in range(_DEPTH) for k in np.flatnonzero(seen[depth])]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.binary()), strict=True)], ["last", "depth", "node", "chances"])
-
-    by_last = counts.select(F.shiftright("key", 8 + below).alias("last"), "key", "n")
-    found = stored(by_last.groupBy("last").applyInArrow(weigh, "last long, depth int, node long, chances binary"), "context-tree")
-    subtrees = [np.frombuffer(r["chances"]) for r in found.where("depth = -1").collect()]
-    weighted = math.log(0.5) + np.logaddexp(past[0], np.sum(subtrees, axis=0))
-    share = np.exp(math.log(0.5) + past[0] - weighted)
-    # Contexts that were never seen use their deepest seen ancestor, at last the root.
-    rows, tables = np.zeros(1 << sum(BITS), np.int32), [_log_bytes(above)]
-    n = 1
-    for depth in range(_DEPTH):
-        level = found.where(F.col("depth") == depth).select("last", "node", "chances").toArrow()
-        if not level.num_rows:
-            continue
-        free = sum(BITS[depth + 1 :])
-        nodes = (level.column("last").to_numpy() << sum(BITS[1 : depth + 1])) + level.column("node").to_numpy()
-        rows.reshape(-1, 1 << free)[nodes] = np.arange(n, n + len(nodes), dtype=np.int32)[:, None]
-        n += len(nodes)
-        for low in range(0, len(nodes), 8192):
-            chances = np.stack([np.frombuffer(c, np.float32) for c in level.column("chances")[low : low + 8192].to_pylist()])
-            tables.append(_log_bytes(share * above + (1 - share) * chances))
-    return rows, np.concatenate(tables)
+                held.append(words.hashes)
+                n += len(words.hashes)
+                if n >= FLUSH:
+                    yield counted(held)
+                    held, n = [], 0
+        if held:
+            yield counted(held)
+
+    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -202,10 +364,15 @@ def score_texts(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), _is_held_out(F.col("doc_id")).alias("held_out"))
-    counts = stored(_gather(texts.where("NOT held_out").select("text")), "corpus-counts")
-    words = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
+    words = stored(_count_words(texts.where("NOT held_out").select("text")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows, table = _byte_table(counts.where("kind = 1"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+    chunks = _split(texts, buckets)
+    sent = chunks.where("bucket >= 0")
+    answers = _answers(sent, _count(sent, tasks), tasks)
+    answered = chunks.where("bucket < 0").select("chunk", "bucket", F.col("texts").alias("data")).union(answers)
+    answered = answered.repartition(tasks, "chunk").sortWithinPartitions("chunk", "bucket")
     # Counts above this one belong to at most FREQUENT_WORDS words.
     sizes = words.groupBy("n").agg(F.count("*").alias("words")).where(F.col("n") > total // FREQUENT_WORDS // 64).orderBy(F.desc("n")).limit(FREQUENT_WORDS).collect() if distinct > FREQUENT_WORDS else []
     least, held = 0, 0
@@ -217,18 +384,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
     frequent = words.where(F.col("n") > least).toArrow()
     order = np.argsort(frequent.column("word").to_numpy())
     known = frequent.column("word").to_numpy()[order], frequent.column("n").to_numpy()[order]
-    model = spark.sparkContext.broadcast((rows, table, *known))
+    model = spark.sparkContext.broadcast(known)
     complete = least == 0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, table, words, counts = model.value
-        for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            sizes = np.zeros(batch.num_rows, np.int64)
-            for first, data, starts in _texts(batch.column(1)):
-                logs = table[rows[contexts(data, starts)], data].astype(np.float64)
-                scores[first : first + len(starts)] = np.add.reduceat(logs, starts)
-                sizes[first : first + len(starts)] = np.diff([*starts, len(data)])
+        words, counts = model.value
+        for batch, scores, sizes in _scored(batches, buckets):
             for part in words_of(batch.column(1), lower=True):
                 n = len(part.bounds) - 1
                 hashes = np.insert(part.hashes, part.bounds[1:], END_WORD).view(np.int64)
@@ -252,7 +413,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "logs", "score", "n_bytes", "rare"])
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, n_bytes long, rare array<long>"
-    scored = stored(texts.select("doc_id", "text", "held_out").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
+    scored = stored(answered.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rare").alias("word")).join(words.where(F.col("n") <= least), "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("n").alias("rare_known"))
     each = math.log10(total + 0.5 * (distinct + 1))

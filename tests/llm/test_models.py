@@ -44,6 +44,62 @@ def test_context_tree_learns_the_corpus(spark):
     assert next(r.bits_per_byte for r in found if r.doc_id >= 1000) > 5
 
 
+def tree_scores(rows, depth=5):
+    """log10 probability of each text under a context tree of whole bytes, node by node."""
+    end = b"\xff"
+    texts = {i: (text or "").encode().lower() + end for i, text in rows}
+    seen, below = Counter(), {}
+
+    def steps(text):
+        for k, byte in enumerate(text):
+            before = (end * depth + text[:k])[-depth:]
+            for bit in range(8):
+                yield before, (256 | byte) >> (8 - bit), byte >> (7 - bit) & 1
+
+    for i, text in texts.items():
+        for before, node, one in steps(text) if not held_out(i) else ():
+            for d in range(depth + 1):
+                seen[before[depth - d :], node, one] += 1
+                if d:
+                    below.setdefault((before[depth - d + 1 :], node), set()).add(before[depth - d :])
+
+    def past(context, node):
+        a, b = seen[context, node, 0], seen[context, node, 1]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    weights = {}
+
+    def weighted(context, node):
+        if len(context) == depth:
+            return past(context, node)
+        if (context, node) not in weights:
+            own, deeper = past(context, node), sum(weighted(c, node) for c in below.get((context, node), ()))
+            high = max(own, deeper)
+            weights[context, node] = math.log(0.5) + high + math.log(math.exp(own - high) + math.exp(deeper - high))
+        return weights[context, node]
+
+    def chance(before, node):
+        mixed, rest, last = 0, 1, 0.5
+        for d in range(depth + 1):
+            context = before[depth - d :]
+            a, b = seen[context, node, 0], seen[context, node, 1]
+            last = (b + 0.5) / (a + b + 1) if a + b else last
+            share = math.exp(math.log(0.5) + past(context, node) - weighted(context, node)) if d < depth else 1
+            mixed, rest = mixed + rest * share * last, rest * (1 - share)
+        return mixed
+
+    return {i: sum(math.log10(chance(b, n) if one else 1 - chance(b, n)) for b, n, one in steps(text)) for i, text in texts.items()}
+
+
+def test_context_tree_tells_whole_bytes_apart(spark):
+    rng = random.Random(4)
+    rows = [(k, "".join(rng.choice(["a 1", "a01", "a82", "(b3", "@b4", "É", "Stone "]) for _ in range(rng.randrange(30)))) for k in range(40)]
+    rows += [(50, None), (51, ""), (52, "a"), (53, "漢字 🙂")]
+    expected = tree_scores(rows)
+    for r in score_texts(frame(spark, rows)).collect():
+        assert r.score == pytest.approx(expected[r.doc_id], rel=1e-5)
+
+
 def test_scores_of_an_empty_corpus(spark):
     assert score_texts(frame(spark, [])).count() == 0
     assert {r.n_tokens for r in score_texts(frame(spark, [(k, None) for k in range(9)])).collect()} == {1}
