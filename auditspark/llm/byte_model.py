@@ -352,6 +352,19 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _least_frequent(words: DataFrame, total: int, distinct: int, most: int) -> int:
+    """A count that at most ``most`` words exceed; 0 if there are no more words than that."""
+    if distinct <= most:
+        return 0
+    least, held = total // most // 64, 0
+    # One size more than fits, so that the loop only ends early if all others are as rare as ``least``.
+    for size in words.groupBy("n").agg(F.count("*").alias("words")).where(F.col("n") > least).orderBy(F.desc("n")).limit(most + 1).collect():
+        held += size["words"]
+        if held > most:
+            return size["n"]
+    return least
+
+
 def score_texts(documents: DataFrame) -> DataFrame:
     """Score every text by a model of the documents that are not held out.
 
@@ -373,14 +386,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     answers = _answers(sent, _count(sent, tasks), tasks)
     answered = chunks.where("bucket < 0").select("chunk", "bucket", F.col("texts").alias("data")).union(answers)
     answered = answered.repartition(tasks, "chunk").sortWithinPartitions("chunk", "bucket")
-    # Counts above this one belong to at most FREQUENT_WORDS words.
-    sizes = words.groupBy("n").agg(F.count("*").alias("words")).where(F.col("n") > total // FREQUENT_WORDS // 64).orderBy(F.desc("n")).limit(FREQUENT_WORDS).collect() if distinct > FREQUENT_WORDS else []
-    least, held = 0, 0
-    for size in sizes:
-        held += size["words"]
-        if held > FREQUENT_WORDS:
-            least = size["n"]
-            break
+    least = _least_frequent(words, total, distinct, FREQUENT_WORDS)
     frequent = words.where(F.col("n") > least).toArrow()
     order = np.argsort(frequent.column("word").to_numpy())
     known = frequent.column("word").to_numpy()[order], frequent.column("n").to_numpy()[order]

@@ -6,7 +6,7 @@ import zlib
 from collections import Counter
 
 import pytest
-from auditspark.llm.byte_model import score_texts
+from auditspark.llm.byte_model import _least_frequent, score_texts
 from auditspark.llm.quality import score_quality
 from auditspark.llm.toxicity import learn_toxicity, score_toxicity
 from pyspark.sql import functions as F
@@ -100,6 +100,14 @@ def test_context_tree_tells_whole_bytes_apart(spark):
         assert r.score == pytest.approx(expected[r.doc_id], rel=1e-5)
 
 
+def test_few_words_are_frequent(spark):
+    for counts in ([5000, 4000] + [1] * 50, [9, 8, 7, 6, 5, 4], [3] * 20, [2, 1]):
+        words = spark.createDataFrame(list(enumerate(counts)), "word long, n long")
+        least = _least_frequent(words, sum(counts), len(counts), 4)
+        assert sum(n > least for n in counts) <= 4
+        assert (least == 0) == (len(counts) <= 4)
+
+
 def test_scores_of_an_empty_corpus(spark):
     assert score_texts(frame(spark, [])).count() == 0
     assert {r.n_tokens for r in score_texts(frame(spark, [(k, None) for k in range(9)])).collect()} == {1}
