@@ -34,10 +34,17 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    linked = link_similar(docs)
-    dropped = linked.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Rows are told apart by a number of their own, as ids may be shared or
+    missing. The first is the one with the smallest id; rows without one come last.
+    """
+    numbered = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    linked = stored(link_similar(numbered.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id"), "similar")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
+    first = linked.join(numbered.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min_by("__row", order).alias("__row"))
+    dropped = linked.join(first, "__row", "left_anti").select("__row")
+    return numbered.join(dropped, "__row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

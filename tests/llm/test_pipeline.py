@@ -20,3 +20,13 @@ def test_packs_what_the_stages_keep(spark, scratch):
     assert packed <= {i for i, _ in rows}
     assert len({i for i in packed if i >= 2000}) > 50
     assert len(packed) < len(rows)  # copies left
+
+
+def test_keeps_one_of_similar_rows_that_share_an_id_or_have_none(spark):
+    from corpus_pipeline import keep_one_of_similar
+
+    rng = random.Random(9)
+    a, b, c, d, e = (some_text(rng, 60, 3000) for _ in range(5))
+    rows = [(2, a), (5, a), (5, b), (7, c), (7, c), (None, d), (None, d), (None, e), (9, e), (None, None), (None, None)]
+    kept = keep_one_of_similar(spark, frame(spark, rows), "")
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(2, a), (5, b), (7, c), (None, d), (9, e), (None, None), (None, None)], key=str)
