@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from auditspark.llm.byte_model import score_texts
 from auditspark.llm.fingerprints import compare_edited
+from auditspark.llm.language import learn_languages, tell_languages
 from auditspark.llm.line_dedup import drop_boilerplate, page_host, page_text
 from auditspark.llm.ngram_join import link_similar
 from auditspark.llm.packing import pack_documents
@@ -81,3 +82,14 @@ def packing(spark: SparkSession, data_dir: str, tokenizer_file: str | None = Non
     """All documents, packed into sequences of at most 2048 tokens."""
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file)
+
+
+def language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of those whose language is known.
+
+    The others, by a checksum of doc_id, are held out to measure the result.
+    """
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    told = tell_languages(documents, learn_languages(documents.where(~held_out)))
+    return told.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -36,6 +36,11 @@ def _power_table(base: int, size: int) -> np.ndarray:
     return table[:size]
 
 
+def powers(size: int) -> np.ndarray:
+    """Multipliers that tell the places of a sequence's words apart: shifting one by k multiplies it by the k-th."""
+    return _power_table(_WORD_BASE, size)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every bit depends on every input bit."""
     x = x ^ (x >> np.uint64(30))
