@@ -6,6 +6,7 @@ Outputs go to a fresh folder below the session's shared folder
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from auditspark.plans.logs import report_configuration as _sorted_configuration
 from auditspark.session import run_dir
-from auditspark.sinks.bundle import Extract, dump_tables, verify_bundle, write_bundle, write_extracts
+from auditspark.sinks.bundle import Extract, dump_listed, dump_tables, verify_bundle, write_bundle, write_extracts
 from auditspark.sinks.csv import read_csv, write_csv
 from auditspark.sinks.versioned import CURRENT, snapshot_counts, write_versioned
+from auditspark.sources.catalog import FISCAL_DATABASES, MASTER_ALLOW_LIST, table_inventory
 from auditspark.sources.tables import CONTROL_ACTIONS, DATA_SET_TABLES, TABLE_SCHEMAS, Tables
 
 
@@ -75,18 +77,36 @@ def dump_database(
 ) -> DataFrame:
     """Dump the listed tables into one gzip CSV bundle; return the manifest.
 
-    The bundle lies in ``output_root``, by default in a fresh folder. With
-    ``archive``, the bundle found there is kept as a dated snapshot.
+    The bundle lies in ``output_root``, by default in a fresh folder, and
+    becomes the current one there. With ``archive``, the one before is kept as
+    a dated snapshot; else it is marked as replaced.
     """
     t = Tables(spark, data_dir)
-    target = f"{output_root or run_dir(spark, 'dump')}/{bundle}"
-    written = dump_tables({name: t.get(name) for name in tables}, target, bundle, "dbo", archive)
+    written = dump_tables({name: t.get(name) for name in tables}, output_root or run_dir(spark, "dump"), bundle, "dbo", archive)
     return spark.createDataFrame(
         [(w.table_name, w.rows_written, w.column_count) for w in written],
         "table_name string, rows_written bigint, column_count int",
     )
 
 
+def dump_inventory(
+    spark: SparkSession,
+    data_dir: str,
+    databases: Sequence[str] = (*FISCAL_DATABASES, "warehouse", "master"),
+    archive: bool = False,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Dump every user table that the catalogue lists, one bundle per database; return the manifest.
+
+    Of the master database only the allow-listed tables are dumped. Tables
+    without rows in the control actions are reported as such.
+    """
+    t = Tables(spark, data_dir)
+    inventories = [table_inventory(t.catalog_units, name, MASTER_ALLOW_LIST if name == "master" else None) for name in databases]
+    listed = functools.reduce(DataFrame.union, inventories)
+    return dump_listed(t.control_actions, listed, output_root or run_dir(spark, "dump-inventory"), archive)
+
+
 def fixed_extracts() -> list[Extract]:
     """The three fixed extracts: one source table, one schema's catalog, one log module."""
     return [
@@ -134,3 +154,14 @@ SELECT 'fy2022-0042-T_FI01_CCS' AS extract, count(*) AS rows_written FROM contro
 UNION ALL SELECT 'fy2022-0042-catalog', count(*) FROM catalog_units
   WHERE database_name = 'fy2022' AND schema_name = '0042'
 UNION ALL SELECT 'build_log-IMPORT', count(*) FROM build_log WHERE log_module = 'IMPORT'"""
+
+DUMP_INVENTORY_SQL = """
+WITH listed AS (
+  SELECT DISTINCT database_name, schema_name, table_name FROM catalog_units
+  WHERE type = 'U' AND (database_name IN ('fy2021', 'fy2022', 'fy2023', 'warehouse') OR database_name = 'master'
+    AND table_name IN ('__migrations_history', 'control', 'model_import', 'model_control'))
+),
+held AS (SELECT database_name, schema_name, table_name, count(*) AS n FROM control_actions GROUP BY ALL)
+SELECT l.*, l.database_name || '-' || l.schema_name || '-' || l.table_name AS dump_name,
+       COALESCE(n, 0) AS rows_written, CASE WHEN n IS NULL THEN 'no_data' ELSE 'dumped' END AS status
+FROM listed l LEFT JOIN held USING (database_name, schema_name, table_name)"""

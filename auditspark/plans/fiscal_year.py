@@ -16,7 +16,7 @@ found and staged per source table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +38,24 @@ def _databases(df: DataFrame) -> set[str]:
     return {row[0] for row in df.select(*BY_YEAR).distinct().collect()}
 
 
+def _empty_years(df: DataFrame, path: str, databases: Iterable[str]) -> None:
+    """Replace the outputs of years without rows by a header."""
+    for database in databases:
+        write_csv(df.limit(0).drop(*BY_YEAR), f"{path}/{BY_YEAR[0]}={database}", single_file=True)
+
+
+def _checked_by_year(staging: Staging) -> dict[str, DataFrame]:
+    """The rejection report and the staging audit, with their fiscal database."""
+    return {"rejections": staging.checks.where(~F.col("accepted")).select(*staging.rejections.columns, *BY_YEAR), "audit": staging.audit}
+
+
 def write_staging(spark: SparkSession, staging: Staging, root: str, databases: Sequence[str] = FISCAL_DATABASES) -> DataFrame:
     """Write one staging run below ``root``; return the staged history read back.
 
-    ``staged/``: the accepted rows as Parquet partitioned by fiscal database
-    (a rerun replaces the years in ``databases``); ``rejections/``: one CSV row
-    per rejected source table with its violation counts; ``audit/``: rows
-    found against rows staged per source table.
+    ``staged/``: the accepted rows as Parquet; ``rejections/``: one CSV row per
+    rejected source table with its violation counts; ``audit/``: rows found
+    against rows staged per source table. All are partitioned by fiscal
+    database, and a rerun replaces only the years in ``databases``.
     """
     staged_path = f"{root}/staged"
     (
@@ -57,8 +68,9 @@ def write_staging(spark: SparkSession, staging: Staging, root: str, databases: S
     for database in set(databases) - accepted:
         nothing = spark.createDataFrame([], STAGED_SCHEMA)
         nothing.write.mode("overwrite").parquet(f"{staged_path}/{BY_YEAR[0]}={database}")
-    write_csv(staging.rejections, f"{root}/rejections", single_file=True)
-    write_csv(staging.audit, f"{root}/audit", single_file=True)
+    for name, df in _checked_by_year(staging).items():
+        _by_year(df, f"{root}/{name}")
+        _empty_years(df, f"{root}/{name}", set(databases) - _databases(df))
     history = spark.read.schema(f"{STAGED_SCHEMA}, {BY_YEAR[0]} string").parquet(staged_path)
     return history.where(F.col(BY_YEAR[0]).isin([*databases, *accepted])).select(*STAGED_COLUMNS, *BY_YEAR)
 
@@ -84,9 +96,10 @@ def fiscal_year_reports(
         "last_status": action_reports.report_last_status(staged, rules, statuses, extra=BY_YEAR),
         "import_coverage": imports.report_import_coverage(reports, catalog, companies, databases),
     }
+    years = {name: _databases(staged if name != "import_coverage" else df) for name, df in outputs.items()}
+    outputs["rejections"] = _checked_by_year(staging)["rejections"]
+    years["rejections"] = _databases(outputs["rejections"])
     for name, df in outputs.items():
         write_versioned(df, f"{output_root}/{name}", archive, writer=_by_year)
-        for database in set(databases) - _databases(staged if name != "import_coverage" else df):
-            write_csv(df.limit(0).drop(*BY_YEAR), f"{output_root}/{name}/{CURRENT}/{BY_YEAR[0]}={database}", single_file=True)
-    write_versioned(staging.rejections, f"{output_root}/rejections", archive)
+        _empty_years(df, f"{output_root}/{name}/{CURRENT}", set(databases) - years[name])
     return staging.audit

@@ -7,10 +7,13 @@ the path of the file it came from, then hands the folders to the caller for
 removal, only after the archive write has committed.
 
 The archive is a Parquet dataset partitioned by ``bucket`` and written in
-append mode. A run whose folders were removed is noted beside the archive.
-Files that come back at a removed path are new, and all their lines are
-added. Where a removal failed, a file's archived lines are taken off its
-present ones, so a retry adds only what the file gained since.
+append mode. Beside it, two small tables note which run archived which folder,
+and which of these folders have since gone. Files that come back at the path of
+a folder that has gone are new, and all their lines are added. Where a folder
+is still there, because its removal failed or nobody asked for it, its archived
+lines are taken off its present ones, so a retry adds only what it gained
+since. What has gone is read from a listing before and after each run, not
+from what the removal claims, so removals may fail halfway, in any order.
 
 Ages use file modification times from a metadata-only listing, read as
 UTC wall-clock times so that they compare with the zone-free ``as_of``
@@ -21,9 +24,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,9 @@ BUCKET_LENGTH = 6
 
 REPORT_SCHEMA = "bucket string, folders bigint, lines bigint"
 
+# A run and a folder whose lines it archived.
+NOTE_SCHEMA = "run_id string, folder string"
+
 # Archive rows; ``bucket`` is the partition column and stays text (``202403``).
 ARCHIVE_SCHEMA = "folder string, source_path string, line string, run_id string, bucket string"
 
@@ -94,6 +101,35 @@ def _not_archived(lines: DataFrame, kept: DataFrame) -> DataFrame:
     return lines.join(known, "source_path", "left_anti").unionByName(added.drop("col"))
 
 
+def _present(spark: SparkSession, log_root: str, cutoff: dt.datetime) -> dict[str, bool]:
+    """The folders that hold files now, and whether all of those are older than ``cutoff``."""
+    try:
+        return dict(folder_ages(spark, log_root).select("folder_path", F.col("modified") < ts_literal(cutoff)).collect())
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return {}
+        raise
+
+
+def _folder_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _note_gone(spark: SparkSession, archive_root: str, present: Iterable[str]) -> DataFrame:
+    """Note archived folders that are no longer there; return those that still are (run_id, folder)."""
+    notes = archive_root.rstrip("/")
+    done, gone = (_stored(spark, f"{notes}-{kind}", NOTE_SCHEMA) for kind in ("archived", "removed"))
+    there, waiting = set(map(_folder_name, present)), []
+    if done is not None:
+        # One short row for each run and folder that waits for its removal.
+        open_notes = done if gone is None else done.join(gone, ["run_id", "folder"], "left_anti")
+        waiting = [tuple(row) for row in open_notes.distinct().collect()]
+    newly = [note for note in waiting if note[1] not in there]
+    if newly:
+        spark.createDataFrame(newly, NOTE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{notes}-removed")
+    return spark.createDataFrame([note for note in waiting if note[1] in there], NOTE_SCHEMA)
+
+
 @dataclass
 class Compaction:
     report: DataFrame
@@ -116,46 +152,40 @@ def compact_logs(
     that may now be removed; ``remove`` is called with them after the
     archive write has committed.
     """
-    cutoff = ts_literal(days_before(as_of, age_days))
-    old = [r[0] for r in folder_ages(spark, log_root).where(F.col("modified") < cutoff).collect()]
-    run_id, removed_runs = uuid.uuid4().hex, f"{archive_root.rstrip('/')}-removed"
-    if old:
-        todo = log_lines(spark, old)
-        months = sorted({path.rstrip("/").rsplit("/", 1)[-1][:BUCKET_LENGTH] for path in old})
-        kept, removed = _stored(spark, archive_root, ARCHIVE_SCHEMA), _stored(spark, removed_runs, "run_id string")
-        if kept is not None:
-            kept = kept.where(F.col("bucket").isin(months))
-            if removed is not None:
-                kept = kept.join(removed, "run_id", "left_anti")
-            todo = _not_archived(todo, kept)
-        (
-            todo.select(
-                F.substring("folder", 1, BUCKET_LENGTH).alias("bucket"),
-                "folder",
-                "source_path",
-                "line",
-                F.lit(run_id).alias("run_id"),
-            )
-            .hint("rebalance", "bucket")
-            .write.mode("append")
-            .partitionBy("bucket")
-            .option("compression", "zstd")
-            .parquet(archive_root)
-        )
+    cutoff = days_before(as_of, age_days)
+    present = _present(spark, log_root, cutoff)
+    waiting = _note_gone(spark, archive_root, present)
+    old = sorted(path for path, is_old in present.items() if is_old)
     report = spark.createDataFrame([], REPORT_SCHEMA)
+    if not old:
+        return Compaction(report, old)
+    run_id, names = uuid.uuid4().hex, [_folder_name(path) for path in old]
+    months = sorted({name[:BUCKET_LENGTH] for name in names})
+    todo = log_lines(spark, old)
+    kept = _stored(spark, archive_root, ARCHIVE_SCHEMA)
+    if kept is not None:
+        kept = kept.where(F.col("bucket").isin(months)).join(F.broadcast(waiting), ["run_id", "folder"], "left_semi")
+        todo = _not_archived(todo, kept)
+    # Noted first: a run that fails from here on has at worst archived nothing.
+    spark.createDataFrame([(run_id, name) for name in names], NOTE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{archive_root.rstrip('/')}-archived")
+    (
+        todo.select(F.substring("folder", 1, BUCKET_LENGTH).alias("bucket"), "folder", "source_path", "line", F.lit(run_id).alias("run_id"))
+        .hint("rebalance", "bucket")
+        .write.mode("append")
+        .partitionBy("bucket")
+        .option("compression", "zstd")
+        .parquet(archive_root)
+    )
     archive = _stored(spark, archive_root, ARCHIVE_SCHEMA)
     if archive is not None:
-        written = archive.where(F.col("run_id") == F.lit(run_id))
-        report = written.groupBy("bucket").agg(
-            F.count_distinct("folder").alias("folders"), F.count(F.lit(1)).alias("lines")
-        )
-    retire = old
-    if remove is not None and retire:
-        remove(retire)
-        # Earlier runs whose removal had failed are settled by this one too.
-        settled = archive.where(F.col("folder").isin([p.rstrip("/").rsplit("/", 1)[-1] for p in retire])).select("run_id").distinct()
-        settled.coalesce(1).write.mode("append").parquet(removed_runs)
-    return Compaction(report, retire)
+        written = archive.where(F.col("bucket").isin(months) & (F.col("run_id") == F.lit(run_id)))
+        report = written.groupBy("bucket").agg(F.count_distinct("folder").alias("folders"), F.count(F.lit(1)).alias("lines"))
+    if remove is not None:
+        try:
+            remove(old)
+        finally:
+            _note_gone(spark, archive_root, _present(spark, log_root, cutoff))
+    return Compaction(report, old)
 
 
 def archive_manifest(spark: SparkSession, archive_dir: str, glob: str = "*.zip") -> DataFrame:

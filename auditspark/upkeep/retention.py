@@ -15,10 +15,12 @@ idempotent: applied again with the same ``as_of``, it deletes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,7 +111,7 @@ DEFAULT_POLICIES: Sequence[Policy] = (
 
 POLICY_SCHEMA = (
     "table_name string, date_column string, months int, cutoff timestamp_ntz, "
-    "rows_before bigint, rows_deleted bigint, status string"
+    "rows_before bigint, rows_deleted bigint, status string, reason string"
 )
 
 
@@ -124,7 +126,7 @@ def apply_policies(
 
     ``read(table)`` returns the current rows of a table and raises if it
     does not exist; ``snapshot_path(table)`` names the new snapshot folder.
-    Returns one row per policy.
+    Returns one row per policy, with the reason if it failed.
     """
     rows = []
     for p in policies:
@@ -132,10 +134,39 @@ def apply_policies(
         try:
             df = read(p.table)
             if p.column not in df.columns:
-                raise KeyError(f"{p.table} has no column {p.column}")
+                raise LookupError(f"{p.table} has no column {p.column}")
             r = write_retained(df, p.column, cutoff, snapshot_path(p.table))
-            rows.append((p.table, p.column, p.months, cutoff, r.rows_before, r.rows_deleted, "ok"))
+            rows.append((p.table, p.column, p.months, cutoff, r.rows_before, r.rows_deleted, "ok", None))
         except Exception as error:  # reported as a failed policy; the next policy still runs
+            missing = isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+            reason = f"table {p.table} is missing" if missing else f"{p.table}: {error}".splitlines()[0]
             LOG.warning("retention of %s failed: %s", p.table, error)
-            rows.append((p.table, p.column, p.months, cutoff, None, None, "failed"))
+            rows.append((p.table, p.column, p.months, cutoff, None, None, "failed", reason))
     return spark.createDataFrame(rows, POLICY_SCHEMA)
+
+
+def roll_retention(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    run_dates: Iterable[dt.datetime],
+    policies: Sequence[Policy] = DEFAULT_POLICIES,
+) -> DataFrame:
+    """Apply the policies on each of ``run_dates``, in order, to the tables stored below ``root``.
+
+    A table that the store lacks starts as a copy of the one in ``tables``;
+    from then on each run reads what the last one left. Returns one row per
+    run and policy: run_date and the columns of :func:`apply_policies`.
+    """
+    for name, df in tables.items():
+        try:
+            current_snapshot(spark, root, name)
+        except (AnalysisException, FileNotFoundError):  # not stored yet
+            df.write.parquet(new_snapshot_path(root, name))
+    runs = [
+        apply_policies(spark, lambda name: current_snapshot(spark, root, name), lambda name: new_snapshot_path(root, name), policies, date)
+        .withColumn("run_date", ts_literal(date))
+        for date in sorted(run_dates)
+    ]
+    empty = spark.createDataFrame([], f"{POLICY_SCHEMA}, run_date timestamp_ntz")
+    return functools.reduce(DataFrame.unionByName, runs, empty)

@@ -63,20 +63,21 @@ def test_versioned_output_without_archiving_replaces(spark, sf001, scratch):
 
 
 def test_dump_is_compressed_and_reads_back(spark, odd_dir, scratch):
-    from auditspark.sinks.bundle import dump_tables, verify_bundle, dump_folder
+    from auditspark.sinks.bundle import bundles, dump_folder, dump_tables, verify_bundle
     from auditspark.sources.tables import Tables
 
     t = Tables(spark, odd_dir)
     tables = {name: t.get(name) for name in ("companies", "report_config", "build_log")}
     written = dump_tables(tables, scratch, "control", "dbo", archive=True)
     assert {w.table_name for w in written} == set(tables)
-    current = os.path.join(scratch, "current")
+    (bundle,) = bundles(spark, scratch).collect()
+    current = os.path.join(scratch, "control", bundle.bundle)
     assert sorted(os.listdir(current)) == ["control-dbo-build_log", "control-dbo-companies", "control-dbo-report_config"]
     parts = glob.glob(os.path.join(current, "*", "part-*"))
     assert parts and all(p.endswith(".csv.gz") for p in parts)
     assert all(equal for _, _, equal in verify_bundle(tables, current, dump_folder("control", "dbo")))
     dump_tables(tables, scratch, "control", "dbo", archive=True)
-    assert len(os.listdir(scratch)) == 2
+    assert [r.bundle for r in bundles(spark, scratch).where("state = 'archived'").collect()] == [bundle.bundle]
 
 
 def test_semicolon_export_has_one_header_even_when_empty(spark, sf001, scratch):
@@ -89,3 +90,25 @@ def test_semicolon_export_has_one_header_even_when_empty(spark, sf001, scratch):
     (part,) = glob.glob(os.path.join(path, "part-*"))
     text = open(part, encoding="utf-8").read()
     assert text.count("\n") == 1 and text.startswith('"rpt_code";')
+
+
+def test_dump_inventory_matches_duckdb(spark, odd_dir, duck_odd):
+    assert_same(exports.dump_inventory(spark, odd_dir), duck_odd, exports.DUMP_INVENTORY_SQL)
+
+
+def test_listed_dumps_read_back_exactly(spark, scratch):
+    from auditspark.sinks.bundle import bundles, dump_listed, read_dumps
+
+    names = "database_name string, schema_name string, table_name string"
+    rows = [("d1", "007", "T-a b", "x,\n\"y\""), ("d1", "007", "T-a b", None), ("d1", "007", "t-a b", ""), ("d2", "s", "U", "z"), ("d2", "s", "not listed", "z")]
+    content = spark.createDataFrame(rows, f"{names}, value string")
+    listed = spark.createDataFrame([("d1", "007", "T-a b"), ("d1", "007", "t-a b"), ("d1", "7", "T-a b"), ("d2", "s", "U"), ("d3", "s", "U")], names)
+    manifest = {(r.dump_name, r.rows_written, r.status) for r in dump_listed(content, listed, scratch, archive=True).collect()}
+    assert manifest == {("d1-007-T-a b", 2, "dumped"), ("d1-007-t-a b", 1, "dumped"), ("d1-7-T-a b", 0, "no_data"), ("d2-s-U", 1, "dumped"), ("d3-s-U", 0, "no_data")}
+    dump_listed(content, listed.where("table_name = 'U'"), scratch)
+    dump_listed(content.where("database_name = 'd1'"), listed.where("table_name = 't-a b'"), scratch, archive=True)
+    held = {(r.database, r.state): r for r in bundles(spark, scratch).collect()}
+    assert {key: [d.dump_name for d in r.dumps] for key, r in held.items() if key[1] != "archived"} == {("d1", "current"): ["d1-007-t-a b"], ("d2", "replaced"): ["d2-s-U"], ("d2", "current"): ["d2-s-U"]}
+    first = read_dumps(spark, scratch, content.schema, "d1", held["d1", "archived"].bundle)
+    assert sorted(map(repr, first.collect())) == sorted(map(repr, content.where("database_name = 'd1'").collect()))
+    assert read_dumps(spark, scratch, content.schema, "d1", held["d1", "current"].bundle).count() == 1

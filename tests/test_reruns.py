@@ -10,7 +10,7 @@ from auditspark.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA
 from auditspark.operators.upsert import merge_batches, merged
 from auditspark.plans.case_analytics import open_case_aging, overdue_open_cases
 from auditspark.plans.fiscal_year import fiscal_year_reports
-from auditspark.sinks.bundle import dump_tables
+from auditspark.sinks.bundle import bundles, dump_tables
 from auditspark.sinks.csv import read_csv, write_csv
 from auditspark.sinks.versioned import write_versioned
 from auditspark.sources.tables import TABLE_SCHEMAS, Tables
@@ -76,6 +76,41 @@ def test_compaction_adds_what_a_file_gained(spark, scratch):
     assert archived(spark, archive) == ["a", "b", "b", "b", "c"]
 
 
+def test_compaction_survives_any_order_of_removals(spark, scratch):
+    """Made-up logs whose removal fails for one folder after another."""
+    root, archive = f"{scratch}/logs", f"{scratch}/archive"
+
+    def remove_only(*days):
+        def remove(folders):
+            for day in days:
+                for file in glob.glob(f"{root}/{day}/*"):
+                    os.unlink(file)
+            raise OSError("disk is read-only")
+
+        return remove
+
+    def compact(*removed):
+        try:
+            logfiles.compact_logs(spark, root, archive, remove=remove_only(*removed))
+        except OSError:
+            pass
+
+    write_log(root, "20231101", ["x1", "x2"])
+    write_log(root, "20231102", ["y1", "y2"])
+    compact()
+    compact("20231101")
+    compact()
+    assert archived(spark, archive) == ["x1", "x2", "y1", "y2"]
+    write_log(root, "20231101", ["x1", "x3"])  # a new file at the old path
+    compact("20231102")
+    compact()
+    compact("20231101")
+    for day in ("20231101", "20231102"):
+        assert not glob.glob(f"{root}/{day}/*")
+    assert logfiles.compact_logs(spark, root, archive).report.count() == 0
+    assert archived(spark, archive) == ["x1", "x1", "x2", "x3", "y1", "y2"]
+
+
 def test_two_deliveries_for_a_month_both_stay(spark, scratch):
     def delivery(ids, status):
         rows = [tuple({"ccs_id": i, "tablename": "t", "ccs_date": AS_OF, "ccs_status": status}.get(c) for c in STAGED_COLUMNS) for i in ids]
@@ -104,6 +139,21 @@ def test_a_rejected_year_leaves_no_old_rows(spark, sf0001, scratch):
     assert nothing.count() == 0
 
 
+def test_a_rerun_leaves_rejections_of_other_years(spark, sf0001, scratch):
+    def rejected():
+        files = f"{scratch}/{{}}/database_name=*/part-*"
+        return [{os.path.dirname(f).rsplit("=")[-1]: open(f).read().count("\n") - 1 for f in sorted(glob.glob(files.format(path)))} for path in ("rejections/current", "staging/rejections")]
+
+    t = Tables(spark, sf0001)
+    bad = t.control_actions.withColumn("ccs_status", F.when(F.col("ccs_id") > 3, F.col("ccs_status")))
+    rest = (t.companies, t.ccm_rules, t.action_statuses, t.report_config, t.catalog_units, scratch)
+    fiscal_year_reports(spark, bad, *rest)
+    before = rejected()
+    assert before[0] == before[1] and len(before[0]) == 3 and min(before[0].values()) > 0
+    fiscal_year_reports(spark, t.control_actions.where("false"), *rest, databases=["fy2022"])
+    assert rejected() == [{**years, "fy2022": 0} for years in before]
+
+
 def test_texts_like_the_null_marker_survive(spark, scratch):
     rows = [(None,), ("\\N",), ("\\\\N",), ("\\N\n",), ("N",), ("\\",), ("",)]
     df = spark.createDataFrame(rows, "value string")
@@ -118,13 +168,17 @@ def test_quick_writes_keep_every_snapshot(spark, scratch):
     assert len(os.listdir(scratch)) == 6
 
 
-def test_dump_archives_bundles_with_other_tables(spark, scratch):
+def test_dumps_hold_only_their_own_tables(spark, scratch):
     a, b = spark.createDataFrame([("x", 1)], "t string, n int"), spark.createDataFrame([("\\N",)], "u string")
     dump_tables({"a": a}, scratch, "db", "dbo", archive=True)
     dump_tables({"a": a, "b": b}, scratch, "db", "dbo", archive=True)
     dump_tables({"b": b}, scratch, "db", "dbo", archive=True)
-    held = sorted(sorted(os.listdir(f"{scratch}/{d}")) for d in os.listdir(scratch) if d != "current")
-    assert held == [["db-dbo-a"], ["db-dbo-a", "db-dbo-b"]]
+    dump_tables({"a": a}, scratch, "db", "dbo")  # replaces the one before
+    found = bundles(spark, scratch).orderBy("bundle").collect()
+    assert [r.state for r in found] == ["archived", "archived", "replaced", "current"]
+    held = [sorted(os.listdir(f"{scratch}/db/{r.bundle}")) for r in found]
+    assert held == [["db-dbo-a"], ["db-dbo-a", "db-dbo-b"], ["db-dbo-b"], ["db-dbo-a"]]
+    assert [[d.dump_name for d in r.dumps] for r in found] == held
 
 
 def test_jobs_go_on_from_their_output_folder(spark, sf0001, scratch):
@@ -134,7 +188,7 @@ def test_jobs_go_on_from_their_output_folder(spark, sf0001, scratch):
     assert sum(r.rows_deleted or 0 for r in second) == 0
     for _ in range(2):
         exports.dump_database(spark, sf0001, ["companies"], archive=True, output_root=scratch)
-    assert len(os.listdir(f"{scratch}/control")) == 2
+    assert sorted(r.state for r in bundles(spark, scratch).collect()) == ["archived", "current"]
 
 
 def test_open_cases_at_their_boundaries(spark):
@@ -158,4 +212,4 @@ def test_size_check_counts_in_every_task(spark):
 
 def test_yearly_batch_is_reachable_from_the_job(spark, sf0001, scratch):
     actions.fiscal_year_reports(spark, sf0001, scratch, databases=["fy2022"])
-    assert [os.path.basename(p) for p in glob.glob(f"{scratch}/*/current/database_name=*")] == ["database_name=fy2022"] * 3
+    assert [os.path.basename(p) for p in glob.glob(f"{scratch}/*/current/database_name=*")] == ["database_name=fy2022"] * 4

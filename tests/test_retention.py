@@ -76,3 +76,15 @@ def test_months_before_matches_spark_month_arithmetic(spark):
     df = spark.createDataFrame(cases, "d timestamp_ntz, m int")
     got = df.selectExpr("d", "m", "timestampadd(MONTH, -m, d) AS cut").collect()
     assert all(months_before(r["d"], r["m"]) == r["cut"] for r in got)
+
+
+def test_rolling_retention_matches_duckdb(spark, odd_dir, duck_odd):
+    assert_same(upkeep.rolling_retention(spark, odd_dir), duck_odd, upkeep.ROLLING_RETENTION_SQL)
+
+
+def test_rolling_runs_go_on_from_the_store(spark, sf0001, scratch):
+    runs = upkeep.rolling_retention(spark, sf0001, scratch).where("table_name = 'build_log'").orderBy("run_date").collect()
+    for before, after in zip(runs, runs[1:]):
+        assert after.rows_before == before.rows_before - before.rows_deleted
+    (again,) = upkeep.rolling_retention(spark, sf0001, scratch, upkeep.RUN_DATES[-1:]).where("table_name = 'build_log'").collect()
+    assert (again.rows_before, again.rows_deleted) == (runs[-1].rows_before - runs[-1].rows_deleted, 0)
