@@ -27,6 +27,12 @@ def report_user_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, report.schema)
 
 
+def unused_rule_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule assignments whose holder made no review action on the rule in the last 12 months."""
+    t = Tables(spark, data_dir)
+    return access.unused_rule_assignments(staging(spark, data_dir).staged, t.user_assignments, t.app_users, t.ccm_rules)
+
+
 def user_access_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user access report with each company and report listed once per list."""
     return access.user_access_dedup(*_inputs(spark, data_dir))
@@ -172,3 +178,15 @@ SELECT u.usr_id, u.usr_login, s."schema", count(*) AS actions, min(s.ccs_date) A
 FROM staged s JOIN app_users u ON lower(rtrim(s.ccs_usr_login)) = lower(rtrim(u.usr_login))
 WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.cus_xusr = u.usr_id AND a.ccm_xcpy = s."schema")
 GROUP BY u.usr_id, u.usr_login, s."schema\""""
+
+
+UNUSED_RULE_ASSIGNMENTS_SQL = "WITH " + STAGED_ACTIONS_CTE + """,
+held AS (
+  SELECT DISTINCT usr_id, cus_xpfc AS role, ccm_id, usr_login, ccm_xcpy, ccm_code, ccm_name
+  FROM user_assignments JOIN app_users ON cus_xusr = usr_id JOIN ccm_rules ON cus_xccm = ccm_id
+)
+SELECT usr_id, role, ccm_id, usr_login, ccm_xcpy, max(ccs_date) AS last_used
+FROM held LEFT JOIN staged s ON lower(rtrim(ccs_usr_login)) = lower(rtrim(usr_login)) AND lower(rtrim(s."schema")) = lower(rtrim(ccm_xcpy))
+  AND lower(rtrim(ccs_ccm_code)) = lower(rtrim(ccm_code)) AND lower(rtrim(ccs_ccm_name)) = lower(rtrim(ccm_name))
+  AND ccs_date <= TIMESTAMP '2024-07-01 00:00:00'
+GROUP BY ALL HAVING max(ccs_date) IS NULL OR max(ccs_date) < TIMESTAMP '2023-07-01 00:00:00'"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditspark.jobs.common import CASED_CTE, STAGED_ACTIONS_CTE, staging
 from auditspark.plans import case_analytics as ca
+from auditspark.plans import case_changes
 from auditspark.sources.tables import Tables
 
 
@@ -105,6 +106,21 @@ def overdue_by_rule_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return ca.overdue_by_rule_sla(staging(spark, data_dir).staged, Tables(spark, data_dir).rule_service_levels)
 
 
+def last_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases whose latest status a year ago differs from today's: new, closed, reopened or changed."""
+    return case_changes.last_status_changes(staging(spark, data_dir).staged)
+
+
+def monthly_case_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company and month: new cases, and those open and closed by the month's end."""
+    return case_changes.monthly_case_backlog(staging(spark, data_dir).staged)
+
+
+def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of closed cases per company and rule code."""
+    return case_changes.audit_sample(staging(spark, data_dir).staged)
+
+
 _CASE = "ct, ck, cc, cn"
 
 # Staged actions with the last date of their case, ``last_d``.
@@ -273,3 +289,41 @@ SELECT ct AS tablename, ck AS case_key, cc AS case_code, cn AS case_name, sla_da
        latest_status, last_reviewer
 FROM per_case JOIN levels ON cc = code
 WHERE latest_status <> 5 AND last_date < TIMESTAMP '2024-07-01 00:00:00' - to_days(sla_days)"""
+
+
+LAST_STATUS_CHANGES_SQL = f"""WITH {CASED_CTE},
+seen AS (SELECT * FROM cased WHERE ccs_date <= TIMESTAMP '2024-07-01 00:00:00'),
+ends AS (
+  SELECT {_CASE}, max(ccs_date) AS last_date,
+         max((ccs_date, ccs_status)) FILTER (WHERE ccs_date <= TIMESTAMP '2023-07-01 00:00:00')[2] AS status_before,
+         max((ccs_date, ccs_status))[2] AS status_after
+  FROM seen GROUP BY {_CASE}
+)
+SELECT ct AS tablename, ck AS case_key, cc AS case_code, cn AS case_name, status_before, status_after,
+       CASE WHEN status_before IS NULL THEN 'new' WHEN status_after = 5 THEN 'closed'
+            WHEN status_before = 5 THEN 'reopened' ELSE 'changed' END AS change, last_date
+FROM ends WHERE status_before IS DISTINCT FROM status_after"""
+
+MONTHLY_CASE_BACKLOG_SQL = f"""WITH {CASED_CTE},
+seen AS (SELECT *, lower(rtrim("schema")) AS company_code FROM cased WHERE ccs_date < TIMESTAMP '2024-07-01 00:00:00'),
+spans AS (SELECT company_code, date_trunc('month', min(ccs_date)) AS first_month FROM seen GROUP BY ALL),
+months AS (
+  SELECT company_code, unnest(generate_series(first_month, TIMESTAMP '2024-06-01 00:00:00', INTERVAL 1 MONTH)) AS m FROM spans
+),
+states AS (
+  SELECT m.company_code, m, {_CASE}, min(ccs_date) >= m AS is_new, max((ccs_date, ccs_status))[2] = 5 AS is_closed
+  FROM months m JOIN seen s ON s.company_code = m.company_code AND s.ccs_date < m + INTERVAL 1 MONTH
+  GROUP BY m.company_code, m, {_CASE}
+)
+SELECT company_code, strftime(m, '%Y-%m') AS month, count(*) FILTER (WHERE is_new) AS new_cases,
+       count(*) FILTER (WHERE NOT is_closed) AS open_cases, count(*) FILTER (WHERE is_closed) AS closed_cases
+FROM states GROUP BY company_code, m"""
+
+AUDIT_SAMPLE_SQL = f"""WITH {CASED_CTE},
+closed AS (
+  SELECT lower(rtrim("schema")) AS company_code, {_CASE}, sha1('2024|' || ct || '|' || COALESCE(ck, '') || '|' || COALESCE(cc, '') || '|' || COALESCE(cn, '')) AS draw
+  FROM cased GROUP BY lower(rtrim("schema")), {_CASE} HAVING max((ccs_date, ccs_status))[2] = 5
+)
+SELECT company_code, ct AS tablename, ck AS case_key, cc AS case_code, cn AS case_name, draw,
+       count(*) OVER (PARTITION BY company_code, cc) AS population
+FROM closed QUALIFY row_number() OVER (PARTITION BY company_code, cc ORDER BY draw, ct, ck NULLS FIRST, cc NULLS FIRST, cn NULLS FIRST) <= 25"""

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from auditspark.operators.staging import Staging, stage_actions
 from auditspark.sources.tables import Tables
 
 
-def staging(spark: SparkSession, data_dir: str) -> Staging:
-    """Stage the control actions of ``data_dir``."""
+def staging(spark: SparkSession, data_dir: str, databases: Sequence[str] | None = None) -> Staging:
+    """Stage the control actions of ``data_dir``, all or those of the given databases."""
     t = Tables(spark, data_dir)
-    return stage_actions(t.control_actions, t.companies)
+    actions = t.control_actions
+    if databases is not None:
+        actions = actions.where(F.col("database_name").isin(list(databases)))
+    return stage_actions(actions, t.companies)
 
 
 # DuckDB statement of staging, as common table expressions over the tables

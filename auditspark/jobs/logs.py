@@ -20,6 +20,11 @@ def error_counts_by_module_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.error_counts_by_module_day(Tables(spark, data_dir).build_log)
 
 
+def log_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors that differ only in their numbers: how often, since when and in how many import runs."""
+    return logs.log_error_patterns(Tables(spark, data_dir).build_log)
+
+
 def errors_per_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and warning entries per import run, unknown runs included."""
     t = Tables(spark, data_dir)
@@ -164,3 +169,9 @@ f AS (
 )
 SELECT tablename, ccs_id, ccs_key, ccs_ccm_code, ccs_usr_login, ccs_date, ccs_status, rules
 FROM f WHERE rules <> ''"""
+
+
+LOG_ERROR_PATTERNS_SQL = """
+SELECT upper(rtrim(log_module)) AS module, regexp_replace(regexp_extract(log_message, '^[^\\r\\n]*'), '[0-9]+', '#', 'g') AS pattern,
+       count(*) AS entries, count(DISTINCT fk_htr_id) AS imports, min(log_date) AS first_date, max(log_date) AS last_date
+FROM build_log WHERE upper(rtrim(log_type)) = 'ERROR' AND log_message IS NOT NULL GROUP BY ALL"""

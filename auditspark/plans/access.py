@@ -14,12 +14,14 @@ them with array functions, so no pair rows are ever materialised.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditspark.functions.text import GROUP_NAME_PAIRS, norm, replace_all_ci
+from auditspark.functions.timefmt import DEFAULT_AS_OF, months_before, ts_literal
 from auditspark.operators.broadcast import bounded_broadcast
 
 SUPERVISOR = 1
@@ -261,3 +263,24 @@ def reviewers_without_assignment(
         .join(assigned, ["usr_id", "schema"], "left_anti")
         .select("usr_id", "usr_login", "schema", "actions", "first_date", "last_date")
     )
+
+
+def unused_rule_assignments(
+    staged: DataFrame, assignments: DataFrame, users: DataFrame, rules: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 12
+) -> DataFrame:
+    """Assignments whose holder made no review action on the rule in the last ``months``.
+
+    An action counts for every role its reviewer holds on the rule of that
+    company, code and name. ``last_used`` is NULL if there never was one.
+    Assignments of unknown users or rules are left out.
+    """
+    keys = {"_login": ("usr_login", "ccs_usr_login"), "_company": ("ccm_xcpy", "schema"), "_code": ("ccm_code", "ccs_ccm_code"), "_name": ("ccm_name", "ccs_ccm_name")}
+    used = staged.where(F.col("ccs_date") <= ts_literal(as_of)).groupBy(*(norm(c).alias(k) for k, (_, c) in keys.items())).agg(F.max("ccs_date").alias("last_used"))
+    held = (
+        assignments.select(F.col("cus_xusr").alias("usr_id"), F.col("cus_xpfc").alias("role"), F.col("cus_xccm").alias("ccm_id")).distinct()
+        .join(users.select("usr_id", "usr_login"), "usr_id")
+        .join(bounded_broadcast(rules.select("ccm_id", "ccm_xcpy", "ccm_code", "ccm_name")), "ccm_id")
+        .withColumns({k: norm(c) for k, (c, _) in keys.items()})
+    )
+    unused = F.col("last_used").isNull() | (F.col("last_used") < ts_literal(months_before(as_of, months)))
+    return held.join(used, [*keys], "left").where(unused).select("usr_id", "role", "ccm_id", "usr_login", "ccm_xcpy", "last_used")

@@ -93,3 +93,23 @@ def import_durations(history: DataFrame) -> DataFrame:
 def report_configuration(reports: DataFrame) -> DataFrame:
     """The whole report configuration, sorted by report code."""
     return reports.orderBy(F.col("rpt_code").asc())
+
+
+def log_error_patterns(log: DataFrame) -> DataFrame:
+    """Errors whose first lines differ only in their numbers, as one pattern per module.
+
+    Each run of digits counts as ``#``. ``imports`` counts the import runs that
+    had the error. Entries are counted per run first, so a pattern that most
+    entries share isn't gathered in one place.
+    """
+    line = F.element_at(F.split("log_message", r"[\r\n]", 2), 1)
+    errors = log.where((upper_key("log_type") == "ERROR") & F.col("log_message").isNotNull())
+    per_run = errors.groupBy(
+        upper_key("log_module").alias("module"), F.regexp_replace(line, "[0-9]+", "#").alias("pattern"), "fk_htr_id"
+    ).agg(F.count(F.lit(1)).alias("n"), F.min("log_date").alias("first"), F.max("log_date").alias("last"))
+    return per_run.groupBy("module", "pattern").agg(
+        F.sum("n").alias("entries"),
+        F.count("fk_htr_id").alias("imports"),
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
+    )

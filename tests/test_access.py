@@ -14,6 +14,7 @@ CASES = [
     ("dual_role_users", access.DUAL_ROLE_USERS_SQL),
     ("inactive_users_with_access", access.INACTIVE_USERS_WITH_ACCESS_SQL),
     ("reviewers_without_assignment", access.REVIEWERS_WITHOUT_ASSIGNMENT_SQL),
+    ("unused_rule_assignments", access.UNUSED_RULE_ASSIGNMENTS_SQL),
 ]
 
 

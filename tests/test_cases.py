@@ -23,6 +23,9 @@ EXACT = [
     ("reviewer_concentration", cases.REVIEWER_CONCENTRATION_SQL),
     ("overdue_open_cases", cases.OVERDUE_OPEN_CASES_SQL),
     ("overdue_by_rule_sla", cases.OVERDUE_BY_RULE_SLA_SQL),
+    ("last_status_changes", cases.LAST_STATUS_CHANGES_SQL),
+    ("monthly_case_backlog", cases.MONTHLY_CASE_BACKLOG_SQL),
+    ("audit_sample", cases.AUDIT_SAMPLE_SQL),
 ]
 
 
