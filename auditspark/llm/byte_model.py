@@ -35,8 +35,8 @@ TOP = 2  # bytes of context that choose the bucket
 END = 0xFF  # never part of UTF-8; follows and precedes every text
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 FREQUENT_WORDS = 1_000_000  # words whose counts every task holds; others are joined
-FLUSH = 1 << 22
-CHUNK_BYTES = 1 << 23
+FLUSH = 1 << 21
+CHUNK_BYTES = 1 << 22
 CHUNK_TEXTS = 1 << 16
 BUCKET_BYTES = 1 << 26  # bytes of text for each bucket of contexts
 
@@ -180,13 +180,14 @@ def _added(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.nd
 
 def _sorted_contexts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct contexts of a chunk, where each begins among all, and the text of each occurrence."""
-    parts = []
+    size = (pc.sum(pc.binary_length(texts)).as_py() or 0) + len(texts)
+    found, n = np.empty(size, np.uint64), 0
     for first, data, starts in _texts(texts):
         place = np.repeat(np.arange(first, first + len(starts), dtype=np.uint64), np.diff([*starts, len(data)]))
-        parts.append((contexts(data, starts) << _PLACE) | place)
-    found = np.concatenate(parts)
+        found[n : n + len(data)] = (contexts(data, starts) << _PLACE) | place
+        n += len(data)
     found.sort()
-    places = (found & np.uint64(CHUNK_TEXTS - 1)).astype(np.int64)
+    places = found.astype(np.uint16)
     found >>= _PLACE
     first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
     return found[first], first, places
@@ -223,7 +224,7 @@ def _split(texts: DataFrame, buckets: int) -> DataFrame:
         for batch in _chunks(batches):
             keys, first, places = _sorted_contexts(batch.column(1))
             learnt = ~batch.column(2).to_numpy(zero_copy_only=False)
-            counts = np.add.reduceat(learnt[places].astype(np.int64), first)
+            counts = np.add.reduceat(learnt[places], first, dtype=np.int64)
             of = _buckets_of(keys, buckets)
             order = np.argsort(of, kind="stable")
             edges = np.searchsorted(of[order], np.arange(buckets + 1))
