@@ -21,11 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditspark.llm.repeats import may_repeat, sketch_repeats
+from auditspark.llm.storage import stored
 from auditspark.llm.words import Words, mix, windows, words_of
 
 WINDOW_WORDS = 13
 # Windows a task holds before it settles and sends them.
-FLUSH = 1 << 20
+FLUSH = 1 << 19
+# Bytes of text for each bucket of windows; even if all repeat, a task can hold a bucket.
+BUCKET_BYTES = 1 << 24
 
 # One window that may repeat: 96 bits of its hash, its document, 24 bits of
 # the document's text (to tell apart rows that share an id) and its place.
@@ -99,13 +102,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep_column
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = texts.where("doc_id IS NOT NULL")
-    buckets = 3 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def hashes_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words in words_of(batch.column(1)):
             yield windows(words, window)[1]
 
     often = sketch_repeats(known, hashes_of)
+    # As few buckets as the text allows: each may send a row to every other one.
+    buckets = 1 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
     def sent(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first, later = _settle(np.concatenate(held))
@@ -153,6 +157,10 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep_column
         .agg(F.collect_list(F.struct("version", "places")).alias("repeats"))
     )
 
+    # Once the repeats are written, nothing needs the sketch any more.
+    repeated = stored(repeated, "repeats")
+    often.destroy()
+
     new = ["n_words", "n_removed", "kept_text"]
     passed = documents.drop(*new) if keep_columns else documents.select("doc_id", "text")
     # Judged texts travel in a column of their own, whatever type the input has.
