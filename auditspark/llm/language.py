@@ -16,7 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditspark.llm.words import mix
@@ -98,15 +98,15 @@ def _slices(column: pa.Array) -> Iterator[list[str | None]]:
 
 
 def learn_languages(documents: DataFrame, most: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Learn from documents (doc_id, text, lang), at most ``most`` of each language.
+    """Learn from documents (doc_id, text, lang), about ``most`` of each language or all if there are fewer.
 
     Rows without text or lang are left out. The sample goes by a hash of the
-    id, so it doesn't depend on the order of rows.
+    row, so it doesn't depend on the order of rows.
     """
     known = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("at", F.row_number().over(order)).where(F.col("at") <= most).select(F.col("doc_id").alias("id"), F.col("lang").alias("of")).distinct()
-    sample = known.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("lang") == F.col("of")), "left_semi")
+    texts = known.groupBy("lang").agg(F.count("*").alias("texts"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) * F.col("texts") < most << 20
+    sample = known.join(F.broadcast(texts), "lang").where(draw)  # one short row for each language
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

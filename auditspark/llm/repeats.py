@@ -77,8 +77,8 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield finished()
 
 
-def sketch_repeats(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> Broadcast:
-    """Sketch the hashes that ``hashes_of`` yields for the batches of ``df``.
+def sketch_repeats(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], flush: int = FLUSH) -> Broadcast:
+    """Sketch the hashes that ``hashes_of`` yields for the batches of ``df``; a task holds ``flush`` of them.
 
     The broadcast value has one bit a cell, 64 MB whatever the input's size.
     """
@@ -89,7 +89,7 @@ def sketch_repeats(df: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator
             for hashes in hashes_of(batch):
                 held.append(hashes)
                 n += len(hashes)
-                if n >= FLUSH:
+                if n >= flush:
                     yield _sketched(np.concatenate(held))
                     held, n = [], 0
         if n:
