@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditspark.llm.repeats import may_repeat, sketch_repeats
-from auditspark.llm.storage import stored
+from auditspark.llm.storage import small_batches, stored
 from auditspark.llm.words import Words, mix, windows, words_of
 
 WINDOW_WORDS = 13
@@ -107,7 +107,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep_column
         for words in words_of(batch.column(1)):
             yield windows(words, window)[1]
 
-    often = sketch_repeats(known, hashes_of)
+    spark = documents.sparkSession
+    with small_batches(spark):
+        often = sketch_repeats(known, hashes_of)
     # As few buckets as the text allows: each may send a row to every other one.
     buckets = 1 + (known.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
@@ -158,7 +160,8 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, keep_column
     )
 
     # Once the repeats are written, nothing needs the sketch any more.
-    repeated = stored(repeated, "repeats")
+    with small_batches(spark):
+        repeated = stored(repeated, "repeats")
     often.destroy()
 
     new = ["n_words", "n_removed", "kept_text"]
