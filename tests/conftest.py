@@ -53,6 +53,11 @@ def duck_sf001(sf001):
     return duck_connection(sf001)
 
 
+@pytest.fixture(scope="session")
+def duck_sf0001(sf0001):
+    return duck_connection(sf0001)
+
+
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck_connection(odd_dir)
