@@ -41,7 +41,7 @@ class WordTokenizer:
     """Token ids of texts from a ``tokenizers`` file that never joins words.
 
     Blanks separate words before any merge, so words are encoded once each and
-    remembered. Strings of special tokens in a text are ordinary text.
+    remembered. A special token inside a text is one id, as the library has it.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -49,21 +49,34 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(b"|".join(map(re.escape, special)) or b"(?!)")
+        # Without case, other text can look like a special token; it isn't one.
+        self.plain = Tokenizer.from_file(tokenizer_file)
+        self.plain.encode_special_tokens = True
         self.words: dict[bytes, bytes] = {}
 
+    def _split(self, text: bytes) -> list[bytes]:
+        """Words in lower case; those with a special token keep theirs and follow a blank."""
+        if not self.special.search(text):
+            return text.lower().split()
+        return [b" " + word if self.special.search(word) else word.lower() for word in text.split()]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text. ASCII letters are lowered first, as the tokenizer does itself."""
         if len(self.words) >= MAX_WORDS:
             self.words.clear()
         known = self.words
-        split = [text.encode().lower().split() for text in texts]
+        split = [self._split(text.encode()) for text in texts]
         new = {w for words in split for w in words if w not in known}
+        for word in [w for w in new if w.startswith(b" ")]:
+            known[word] = np.array(self.tokenizer.encode(word[1:].decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            new.remove(word)
         # Marks at a word's end are tokens of their own.
         ends = {w: _MARKS.search(w).start() for w in new}
         parts = {part for w, end in ends.items() for part in (w[:end], w[end:]) if part and part not in known}
         parts = list(parts)
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False), strict=True):
+        for part, found in zip(parts, self.plain.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False), strict=True):
             known[part] = np.array(found.ids, "<u4").tobytes()
         for word, end in ends.items():
             if 0 < end < len(word):

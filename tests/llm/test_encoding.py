@@ -44,9 +44,9 @@ def test_packs_every_token_once(spark, tokenizers):
 
     tokenizer_file = os.path.join(tokenizers, "word_bpe_49k.json")
     library = Tokenizer.from_file(tokenizer_file)
-    library.encode_special_tokens = True
     rng = random.Random(4)
-    rows = odd_documents() + [(5000 + k, text) for k, text in enumerate(ODD_TEXTS)] + [(6000 + k, some_text(rng, rng.randrange(50, 900))) for k in range(80)]
+    special = ["Hi <|endoftext|> there", "A<|startoftext|>B. <|ENDOFTEXT|>!", "<|endoftext|><|endoftext|>", "<|endof text|>, <|EndOfText|>"]
+    rows = odd_documents() + [(5000 + k, text) for k, text in enumerate([*ODD_TEXTS, *special])] + [(6000 + k, some_text(rng, rng.randrange(50, 900))) for k in range(80)]
     packed = pack_documents(frame(spark, rows), tokenizer_file).collect()
     pieces, sequences = {}, {}
     for r in packed:
