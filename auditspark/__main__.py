@@ -14,13 +14,13 @@ import argparse
 import inspect
 import sys
 
-from auditspark.jobs import access, actions, cases, catalog, exports, logs, publishing, upkeep
+from auditspark.jobs import access, actions, cases, catalog, exports, follow_up, logs, publishing, upkeep
 
 
 def available_jobs() -> dict:
     """Every ``(spark, data_dir)`` job of the library, by name."""
     jobs = {}
-    for module in (actions, cases, catalog, access, logs, exports, publishing, upkeep):
+    for module in (actions, cases, catalog, access, logs, exports, follow_up, publishing, upkeep):
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
