@@ -18,6 +18,7 @@ from auditspark.llm.packing import pack_documents
 from auditspark.llm.quality import score_quality
 from auditspark.llm.storage import stored
 from auditspark.llm.substring_dedup import remove_repeats
+from auditspark.operators.broadcast import bounded_broadcast
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "__row")
     first = linked.join(numbered.select("__row", "doc_id"), "__row").groupBy("component_id").agg(F.min_by("__row", order).alias("__row"))
     dropped = linked.join(first, "__row", "left_anti").select("__row")
-    return numbered.join(dropped, "__row", "left_anti").select(docs.columns)
+    return numbered.join(bounded_broadcast(dropped), "__row", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 from auditspark.llm.line_dedup import drop_boilerplate, page_host, page_text
-from auditspark.llm.ngram_join import common_ngrams, link_similar, rare_first
+from auditspark.llm.ngram_join import bitmap, common_ngrams, link_similar, possible_groups, rare_first
 from auditspark.llm.substring_dedup import remove_repeats
 from pyspark.sql import functions as F
 from tests.llm.rows import WORD, frame, odd_documents, smallest_reachable, some_text
@@ -123,3 +123,22 @@ def test_common_ngrams_come_last(spark):
     rows = [(k, f"{some_text(rng, 40, 10**6)} {shared}") for k in range(60)]
     names, levels = common_ngrams(frame(spark, rows).select("doc_id", "text"), 5)
     assert len(names) == 56 and set(levels.tolist()) == {4}
+
+
+def test_counts_common_ngrams_in_all_documents(spark):
+    """Most documents are unrelated; those with the passage count wherever they are."""
+    rng = random.Random(9)
+    shared = " ".join(f"p{k}" for k in range(30))
+    rows = [(k, some_text(rng, 12, 10**6)) for k in range(9000)] + [(9000 + k, f"{some_text(rng, 9, 10**6)} {shared}") for k in range(40)]
+    names, _ = common_ngrams(frame(spark, rows).select("doc_id", "text"), 5)
+    assert len(names) == 26
+
+
+def test_possible_groups_keep_partners_together():
+    """Sets of 90 to 150 n-grams, whose bitmaps have two lengths, and unrelated ones."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 150).astype(np.uint64)
+    sets = [base[:n] for n in (150, 120, 90)] + [rng.integers(0, 1 << 63, 130).astype(np.uint64) for _ in range(20)]
+    ids, sizes = np.arange(len(sets)) + 5, np.array([len(s) for s in sets])
+    groups = {(tuple(sorted(found.tolist())), leader) for found, leader in possible_groups(ids, sizes, [bitmap(s) for s in sets], 75)}
+    assert groups == {((5, 6), 5), ((6, 7), 6)} or groups == {((5, 6, 7), 5)}
