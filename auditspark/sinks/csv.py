@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 # of backslashes and an N is written with one more backslash.
 NULL_MARKER = "\\N"
 
+# Fields may hold line breaks, so one task reads a whole file; this keeps files small.
+FILE_ROWS = 1 << 18
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _COMMON = {
@@ -85,6 +88,8 @@ def write_csv(
     if single_file:
         out = out.coalesce(1)
     writer = out.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep)
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", FILE_ROWS)
     if compression:
         writer = writer.option("compression", compression)
     if partition_by:

@@ -2,8 +2,10 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from auditspark.jobs import exports, logs
+from auditspark.sinks.csv import read_csv, same_rows, write_csv
 from tests.duckdb_check import assert_same
 
 LOGS = [
@@ -112,3 +114,14 @@ def test_listed_dumps_read_back_exactly(spark, scratch):
     first = read_dumps(spark, scratch, content.schema, "d1", held["d1", "archived"].bundle)
     assert sorted(map(repr, first.collect())) == sorted(map(repr, content.where("database_name = 'd1'").collect()))
     assert read_dumps(spark, scratch, content.schema, "d1", held["d1", "current"].bundle).count() == 1
+
+
+def test_large_exports_are_split_into_files(spark, scratch, monkeypatch):
+    """One task reads a whole file, so a file has a limited number of rows."""
+    monkeypatch.setattr("auditspark.sinks.csv.FILE_ROWS", 100)
+    df = spark.range(0, 1000, 1, 1).selectExpr("id", "concat('line\n', id) AS text")
+    assert write_csv(df, f"{scratch}/split") == 1000
+    back = read_csv(spark, f"{scratch}/split", df.schema)
+    per_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert len(per_file) == 10 and max(per_file) == 100
+    assert same_rows(df, back)
