@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 from auditspark.llm.line_dedup import drop_boilerplate, page_host, page_text
-from auditspark.llm.ngram_join import bitmap, common_ngrams, link_similar, possible_groups, rare_first
+from auditspark.llm.ngram_join import bitmap, common_ngrams, first_cells, link_similar, possible_groups, rare_first
 from auditspark.llm.substring_dedup import remove_repeats
 from pyspark.sql import functions as F
 from tests.llm.rows import WORD, frame, odd_documents, smallest_reachable, some_text
@@ -134,6 +134,38 @@ def test_counts_common_ngrams_in_all_documents(spark):
     assert len(names) == 26
 
 
+def test_counts_common_ngrams_across_tasks(spark):
+    """Each task sees the passage once, and only all of them together see it often."""
+    rng = random.Random(10)
+    shared = " ".join(f"p{k}" for k in range(30))
+    texts = frame(spark, [(k, f"{some_text(rng, 9, 10**6)} {shared}") for k in range(8)]).select("doc_id", "text")
+    names, levels = common_ngrams(texts.repartitionByRange(8, "doc_id"), 5)
+    assert len(names) == 26 and set(levels.tolist()) == {2}
+
+
+def test_partners_share_a_first_cell():
+    """Sets at the threshold, the smaller one part of the larger or both of one size."""
+    rng = np.random.default_rng(4)
+    nothing = (np.zeros(0, np.uint64), np.zeros(0, np.uint8))
+    for n in [*range(3, 130), 500, 1023, 1024, 3000]:
+        for _ in range(5):
+            values = rng.integers(0, 1 << 63, 2 * n).astype(np.uint64) << np.uint64(1)
+            equal = n // 7
+            for a, b in [(values[:n], values[: 4 * n // 3]), (values[:n], values[equal : n + equal])]:
+                found = [first_cells(rare_first(np.sort(x), nothing), 75) for x in (a, b)]
+                assert len(np.intersect1d(*found)), n
+
+
+def test_unrelated_sets_seldom_share_a_first_cell():
+    """Any two of 200 sets have a few n-grams of their own in common."""
+    rng = np.random.default_rng(5)
+    nothing = (np.zeros(0, np.uint64), np.zeros(0, np.uint8))
+    values = rng.integers(0, 1 << 63, 20_000).astype(np.uint64) << np.uint64(1)
+    cells = np.concatenate([first_cells(rare_first(np.sort(rng.choice(values, 300, replace=False)), nothing), 75) for _ in range(200)])
+    _, times = np.unique(cells, return_counts=True)
+    assert times[times > 1].sum() < len(cells) // 10
+
+
 def test_possible_groups_keep_partners_together():
     """Sets of 90 to 150 n-grams, whose bitmaps have two lengths, and unrelated ones."""
     rng = np.random.default_rng(3)
