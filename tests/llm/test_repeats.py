@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 from auditspark.llm.line_dedup import drop_boilerplate, page_host, page_text
-from auditspark.llm.ngram_join import bitmap, common_ngrams, first_cells, link_similar, possible_groups, rare_first
+from auditspark.llm.ngram_join import bitmap, common_ngrams, family_meetings, first_cells, link_similar, possible_groups, rare_first
 from auditspark.llm.substring_dedup import remove_repeats
 from pyspark.sql import functions as F
 from tests.llm.rows import WORD, frame, odd_documents, smallest_reachable, some_text
@@ -174,3 +174,13 @@ def test_possible_groups_keep_partners_together():
     ids, sizes = np.arange(len(sets)) + 5, np.array([len(s) for s in sets])
     groups = {(tuple(sorted(found.tolist())), leader) for found, leader in possible_groups(ids, sizes, [bitmap(s) for s in sets], 75)}
     assert groups == {((5, 6), 5), ((6, 7), 6)} or groups == {((5, 6, 7), 5)}
+
+
+def test_near_copies_meet_as_families(spark):
+    """Many copies of two texts that share most cells meet by a few rows, not by one for each copy and cell."""
+    words = [f"c{k}" for k in range(300)]
+    other = words[:150] + ["edited"] + words[151:]
+    rows = [(k, " ".join(words if k % 2 else other)) for k in range(400)]
+    found = family_meetings(frame(spark, rows).select("doc_id", "text"), 400 * 296, 5, 75).collect()
+    assert sorted(r.doc_id for r in found if r.doc_id is not None) == list(range(400))
+    assert 1 <= sum(r.leader is not None for r in found) <= 3
