@@ -4,11 +4,14 @@ import datetime as dt
 import hashlib
 import os
 
+from pyspark.sql import functions as F
+
 from auditspark.jobs import logs, publishing
 from auditspark.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA
 from auditspark.plans.access import unused_rule_assignments
 from auditspark.plans.case_changes import audit_sample, last_status_changes, monthly_case_backlog
 from auditspark.plans.publishing import publish, published
+from auditspark.sinks.csv import read_csv, same_rows
 from tests.duckdb_check import assert_same
 
 
@@ -86,6 +89,20 @@ def test_publishing_touches_only_its_reports(spark, scratch):
     assert found == {("a", 2022, "current"): 2, ("a", 2023, "archived"): 0, ("a", 2023, "current"): 2, ("b", None, "current"): 0}
 
 
+def test_large_published_reports_are_split_into_files(spark, scratch, monkeypatch):
+    """One task reads a whole file, so a file has a limited number of rows, also in an archived report."""
+    monkeypatch.setattr("auditspark.sinks.csv.FILE_ROWS", 100)
+    report = spark.range(0, 250, 1, 1).selectExpr("concat('line\n', id) AS value")
+    for archive in (False, True):
+        publish({("a", 2023): report}, scratch, archive)
+    versions = os.listdir(f"{scratch}/a/2023")
+    assert len(versions) == 2
+    for version in versions:
+        back = read_csv(spark, f"{scratch}/a/2023/{version}", report.schema)
+        assert max(r["count"] for r in back.groupBy(F.input_file_name()).count().collect()) == 100
+        assert same_rows(report, back)
+
+
 def test_error_patterns_match_duckdb(spark, odd_dir, duck_odd, sf001, duck_sf001):
     assert_same(logs.log_error_patterns(spark, odd_dir), duck_odd, logs.LOG_ERROR_PATTERNS_SQL)
     assert_same(logs.log_error_patterns(spark, sf001), duck_sf001, logs.LOG_ERROR_PATTERNS_SQL)
